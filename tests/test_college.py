@@ -97,7 +97,7 @@ def test_patterns_follow_python_semantics(spark):
     got = lambda p: [(r.student_id, r.match) for r in X.regex_matches(df, "student_id", "contact", p).collect()]
     assert got(X.EMAIL_PATTERN) == [(1, "diaz@mail.example")]
     assert got(X.PHONE_PATTERN) == [(1, "(05)-123-45-67")]
-    assert got(X.TITLED_NAME_PATTERN) == [(2, "Mr Bo Ng")]
+    assert got(X.TITLED_NAME_PATTERN) == [(1, "Mrs. Ana D"), (2, "Mr Bo Ng")]
     assert got(X.URL_PATTERN) == [(2, "http://www.site.org"), (2, "https://abc.com")]
     lines = X.split_lines(df, "student_id", "contact").filter("student_id = 2").collect()
     assert [r.line for r in lines] == ["Mr Bo Ng", "http://www.site.org/x https://abc.com"]
