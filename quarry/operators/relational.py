@@ -96,3 +96,17 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row frame (a global aggregate) to every row of ``df``.
+
+    The single row is broadcast and matched on a constant key, so this is a map-side lookup,
+    not a product of two tables.
+    """
+    key = "_attach_key"
+    return (
+        df.withColumn(key, F.lit(0))
+        .join(F.broadcast(one_row.limit(1).withColumn(key, F.lit(0))), key)
+        .drop(key)
+    )
