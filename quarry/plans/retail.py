@@ -132,3 +132,58 @@ def naive_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = R.naive_forecast_pairs(R.weekly_units(Tables(spark, tables_dir).daily_sales))
     pairs = pairs.withColumn("year", (F.col("yyyyww") / 100).cast("int"))
     return regression_metrics(pairs, "units", "predicted", by=["year"])
+
+
+def daily_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load raw sale lines, quarantine invalid ones with a reason, store the clean lines by date.
+
+    Valid: unit_sales present and not NaN, a known store and a known item; repeated ids are one
+    line. The checked lines are materialised once in the checkpoint folder, so the two writes do
+    not repeat the dedupe. Clean lines are range-partitioned by (date, id) before the dated write:
+    each task writes a few consecutive days and a busy day is split across tasks. Both tables are
+    overwritten, so a rerun on the same input leaves them unchanged.
+    """
+    from quarry.operators.relational import sized_broadcast
+    from quarry.session import cut_lineage
+    from quarry.sources.tables import SCHEMAS
+
+    t = Tables(spark, tables_dir)
+    cols = t.daily_sales.columns
+    lines = R.distinct_sale_lines(t.daily_sales)
+    stores = t.stores.select("store_nbr").distinct().withColumn("_store_ok", F.lit(True))
+    items = t.products.select("item_nbr").distinct().withColumn("_item_ok", F.lit(True))
+    j = lines.join(sized_broadcast(stores), "store_nbr", "left").join(sized_broadcast(items), "item_nbr", "left")
+    u = F.col("unit_sales")
+    reason = (
+        F.when(u.isNull() | F.isnan(u), F.lit("null_sales"))
+        .when(F.col("_store_ok").isNull(), F.lit("unknown_store"))
+        .when(F.col("_item_ok").isNull(), F.lit("unknown_item"))
+    )
+    checked = cut_lineage(j.select(*cols, reason.alias("reason")))
+    write_table(checked.filter(F.col("reason").isNotNull()), "daily_sales_quarantine")
+    clean = checked.filter(F.col("reason").isNull()).drop("reason")
+    stored = write_table(clean.repartitionByRange("date", "id"), "daily_sales_clean", partition_by=["date"])
+    location = stored.inputFiles()[0].rsplit("/date=", 1)[0] if stored.inputFiles() else None
+    if location is None:
+        return clean.limit(0)
+    return spark.read.schema(SCHEMAS["daily_sales"]).parquet(location).select(*cols)
+
+
+def daily_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the raw sale lines: position, type, row count, null cells, distinct values."""
+    sales = Tables(spark, tables_dir).daily_sales
+    fields = sales.schema.fields
+    agg = sales.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)],
+        *[F.count_distinct(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)],
+    )
+    rows = F.array(*[
+        F.struct(
+            F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("type"), F.col("_rows").alias("rows"),
+            F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("distinct_values"),
+        )
+        for i, f in enumerate(fields)
+    ])
+    return agg.select(F.explode(rows).alias("r")).select("r.*")

@@ -20,7 +20,7 @@ SCHEMAS: dict[str, T.StructType] = {
     # retail
     "daily_sales": _schema(
         ("id", L), ("date", T.DateType()), ("store_nbr", L), ("item_nbr", L),
-        ("unit_sales", D), ("onpromotion", B), ("loaded_at", T.TimestampNTZType()),
+        ("unit_sales", D), ("onpromotion", B), ("loaded_at", T.TimestampType()),
     ),
     "store_traffic": _schema(("date", T.DateType()), ("store_nbr", L), ("transactions", I)),
     "stores": _schema(("store_nbr", L), ("city", S), ("state", S), ("type", S), ("cluster", I)),
