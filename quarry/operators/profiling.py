@@ -185,12 +185,12 @@ def association_pairs(df: DataFrame, cols: Sequence[str], alpha: float = 0.05, m
     counts = cells.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("o"))
     row_tot = Window.partitionBy("pair", "a")
     col_tot = Window.partitionBy("pair", "b")
-    counts = counts.withColumns({"R": F.sum("o").over(row_tot), "C": F.sum("o").over(col_tot)})
+    counts = counts.withColumns({"_row": F.sum("o").over(row_tot), "_col": F.sum("o").over(col_tot)})
     per_pair = counts.groupBy("pair").agg(
         F.sum("o").alias("n"),
         F.count_distinct("a").alias("r"),
         F.count_distinct("b").alias("c"),
-        F.sum(F.col("o") * F.col("o") / (F.col("R") * F.col("C"))).alias("s"),
+        F.sum(F.col("o") * F.col("o") / (F.col("_row") * F.col("_col"))).alias("s"),
     )
     names = df.sparkSession.createDataFrame(
         [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, col_a string, col_b string"

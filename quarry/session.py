@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "quarry.output.dir"
+OUTPUT_DIR_KEY = "spark.quarry.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 

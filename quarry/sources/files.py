@@ -11,7 +11,7 @@ from quarry.sources.sinks import read_csv
 from quarry.sources.tables import COLLEGE_TABLES, SCHEMAS, load_table
 
 # Session setting that points the college jobs at a database instead of the Parquet copies.
-COLLEGE_JDBC_URL_KEY = "quarry.college.jdbc.url"
+COLLEGE_JDBC_URL_KEY = "spark.quarry.college.jdbc.url"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, index_col: str | None = None) -> DataFrame:

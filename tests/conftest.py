@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         shuffle_partitions=8,
         extra={
             "spark.sql.warehouse.dir": str(base / "warehouse"),
-            "quarry.output.dir": str(base / "out"),
+            "spark.quarry.output.dir": str(base / "out"),
             "spark.driver.memory": "6g",
         },
     )
