@@ -36,7 +36,12 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = flat_with_double_oil(spark, tables_dir)
     rows = M.as_training_frame(flat, FEATURES, F.log1p(F.col("weekly_sales")), keep=FLAT_KEY)
     rows = rows.withColumn("split", M.split_column(FLAT_KEY)).withColumnRenamed("label", TARGET)
-    return cut_lineage(rows)
+    return cut_lineage(_spread(rows))
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Balance rows over the cluster's cores before iterative fits (each pass uses every core)."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def model_table_prep(spark: SparkSession, tables_dir: str, family: str = "SEAFOO
 
 def _selection_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = flat_with_double_oil(spark, tables_dir).withColumn(TARGET, F.log1p(F.col("weekly_sales")))
-    return cut_lineage(S.complete_rows(flat, TARGET, FEATURES))
+    return cut_lineage(_spread(S.complete_rows(flat, TARGET, FEATURES)))
 
 
 def lasso_selection(spark: SparkSession, tables_dir: str, alpha: float = 0.01) -> DataFrame:
@@ -197,7 +202,7 @@ def _knn_frames(spark: SparkSession, tables_dir: str, cutoff: int):
     rows = flat.select(*FLAT_KEY, *[F.col(f).cast("double").alias(f) for f in KNN_FEATURES],
                        F.log1p("weekly_sales").alias("label"),
                        F.when(F.col("yyyyww") < cutoff, F.lit("train")).otherwise(F.lit("query")).alias("split"))
-    rows = cut_lineage(rows)
+    rows = cut_lineage(_spread(rows))
     train, scaled = _scaled(rows, KNN_FEATURES)
     return train, scaled.filter(F.col("split") == "query"), _present(train, KNN_FEATURES)
 
@@ -232,14 +237,14 @@ def kernel_sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missingness_mechanism(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per numeric flat-file column with nulls, logistic regression of its null flag on the others."""
-    flat = cut_lineage(flat_with_double_oil(spark, tables_dir).select(*NUMERIC))
+    flat = cut_lineage(_spread(flat_with_double_oil(spark, tables_dir).select(*NUMERIC)))
     return M.missingness_models(flat, NUMERIC)
 
 
 def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance of every flat-file column across train, dev and test (ANOVA F or chi-square)."""
     flat = flat_with_double_oil(spark, tables_dir)
-    flat = cut_lineage(flat.withColumn("split", M.split_column(FLAT_KEY)))
+    flat = cut_lineage(_spread(flat.withColumn("split", M.split_column(FLAT_KEY))))
     return M.split_balance(flat, NUMERIC, [c for c in CATEGORICAL if c not in NUMERIC])
 
 
