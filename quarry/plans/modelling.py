@@ -153,8 +153,9 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         scored.append(M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)))
     knn = _knn_scores(spark, rows, "dev", k=1).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
     scored.append(knn.withColumn("residual", F.col("actual") - F.col("predicted")))
-    scaled_train, scaled_rows = _scaled(rows, FEATURES)
-    kr = M.kernel_ridge(scaled_train, scaled_rows.filter(F.col("split").isin("train", "dev")), _present(scaled_train, FEATURES), ["split"])
+    medians = _train_medians(rows)
+    scaled_train, scaled_rows, scaled_cols = _scaled(rows, FEATURES, medians)
+    kr = M.kernel_ridge(scaled_train, scaled_rows.filter(F.col("split").isin("train", "dev")), scaled_cols, ["split"])
     scored.append(kr.withColumn("model", F.lit("kernel_ridge")))
     all_scored = scored[0]
     for s in scored[1:]:
@@ -169,27 +170,26 @@ def boosting_curve(spark: SparkSession, tables_dir: str, rounds: int = 60, folds
     return M.boosting_curve(cut_lineage(rows), FEATURES, rounds=rounds, folds=folds)
 
 
-def _present(df: DataFrame, features: list[str]) -> list[str]:
-    return [f for f in features if f in df.columns]
-
-
-def _scaled(rows: DataFrame, features: list[str]):
-    """Min-max scale features on train rows; features constant (or empty) on train are dropped."""
+def _scaled(rows: DataFrame, features: list[str], fill: dict | None = None):
+    """Min-max scale features on train rows into ``_s_<feature>`` columns (missing values take
+    ``fill``); features constant (or empty) on train are dropped. The original columns are kept
+    unchanged. Returns (train rows, all rows, scaled column names)."""
+    fill = fill or {}
+    rows = rows.select(*rows.columns, *[F.coalesce(F.col(f), F.lit(fill.get(f))).alias(f"_f_{f}") for f in features])
     train = rows.filter(F.col("split") == "train")
-    bounds = train.agg(*[F.min(f).alias(f"_lo_{f}") for f in features], *[F.max(f).alias(f"_hi_{f}") for f in features]).collect()[0]
+    bounds = train.agg(*[F.min(f"_f_{f}").alias(f"_lo_{f}") for f in features],
+                       *[F.max(f"_f_{f}").alias(f"_hi_{f}") for f in features]).collect()[0]
     keep = [f for f in features if bounds[f"_lo_{f}"] is not None and bounds[f"_hi_{f}"] > bounds[f"_lo_{f}"]]
     scaled = rows.select(
-        *[c for c in rows.columns if c not in features],
-        *[((F.col(f) - F.lit(bounds[f"_lo_{f}"])) / F.lit(bounds[f"_hi_{f}"] - bounds[f"_lo_{f}"])).alias(f) for f in keep],
+        *[c for c in rows.columns if not c.startswith("_f_")],
+        *[((F.col(f"_f_{f}") - F.lit(bounds[f"_lo_{f}"])) / F.lit(bounds[f"_hi_{f}"] - bounds[f"_lo_{f}"])).alias(f"_s_{f}") for f in keep],
     )
-    return scaled.filter(F.col("split") == "train"), scaled
+    return scaled.filter(F.col("split") == "train"), scaled, [f"_s_{f}" for f in keep]
 
 
 def _knn_scores(spark, rows: DataFrame, split: str, k: int = 1) -> DataFrame:
     """Nearest-neighbour predictions of ``split`` rows from train rows on scaled features."""
-    usable = rows.dropna(subset=FEATURES)
-    train, scaled = _scaled(usable, FEATURES)
-    feats = _present(train, FEATURES)
+    train, scaled, feats = _scaled(rows, FEATURES, _train_medians(rows))
     queries = scaled.filter(F.col("split") == split)
     pred = knn_regress(train, queries, feats, "label", k=k)
     return queries.join(pred, feats, "left").select(*FLAT_KEY, "split", F.col("label").alias("actual"), "predicted",
@@ -203,8 +203,8 @@ def _knn_frames(spark: SparkSession, tables_dir: str, cutoff: int):
                        F.log1p("weekly_sales").alias("label"),
                        F.when(F.col("yyyyww") < cutoff, F.lit("train")).otherwise(F.lit("query")).alias("split"))
     rows = cut_lineage(_spread(rows))
-    train, scaled = _scaled(rows, KNN_FEATURES)
-    return train, scaled.filter(F.col("split") == "query"), _present(train, KNN_FEATURES)
+    train, scaled, feats = _scaled(rows, KNN_FEATURES)
+    return train, scaled.filter(F.col("split") == "query"), feats
 
 
 def knn_sales_predict(spark: SparkSession, tables_dir: str, cutoff: int = 201701, k: int = 1) -> DataFrame:
@@ -227,12 +227,14 @@ def kernel_sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian-kernel least squares of log weekly sales on min-max scaled features (medians fill
     missing values); dev and test rows with actual, predicted and residual."""
     rows = _labelled(model_rows(spark, tables_dir))
-    medians = rows.filter(F.col("split") == "train").agg(*[F.percentile_approx(f, 0.5).alias(f) for f in FEATURES]).collect()[0]
-    filled = rows.fillna({f: float(medians[f]) for f in FEATURES if medians[f] is not None})
-    train, scaled = _scaled(filled, FEATURES)
-    feats = _present(train, FEATURES)
-    out = M.kernel_ridge(train, scaled.filter(F.col("split") != "train"), feats, [*FLAT_KEY, "split"])
-    return out
+    train, scaled, feats = _scaled(rows, FEATURES, _train_medians(rows))
+    return M.kernel_ridge(train, scaled.filter(F.col("split") != "train"), feats, [*FLAT_KEY, "split"])
+
+
+def _train_medians(rows: DataFrame) -> dict:
+    """Approximate medians of the features on train rows, for filling missing values."""
+    med = rows.filter(F.col("split") == "train").agg(*[F.percentile_approx(f, 0.5).alias(f) for f in FEATURES]).collect()[0]
+    return {f: float(med[f]) for f in FEATURES if med[f] is not None}
 
 
 def missingness_mechanism(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,20 +55,23 @@ def test_svr_and_tree_selectors_find_the_planted_feature(spark):
 
 
 @pytest.mark.parametrize("k", [1, 3])
-def test_exact_knn_matches_brute_force(spark, k):
+@pytest.mark.parametrize("dims", [2, 5])
+def test_exact_knn_matches_brute_force(spark, k, dims):
     rng = np.random.default_rng(5)
-    train = np.round(rng.uniform(0, 1, size=(400, 2)), 2)
+    train = np.round(rng.uniform(0, 1, size=(400, dims)), 2)
     train = np.vstack([train, train[:50]])
     ty = rng.normal(size=len(train))
-    query = np.round(rng.uniform(-0.2, 1.2, size=(120, 2)), 2)
-    tdf = spark.createDataFrame([(float(a), float(b), float(t)) for (a, b), t in zip(train, ty)], "f0 double, f1 double, y double")
-    qdf = spark.createDataFrame([(float(a), float(b)) for a, b in query], "f0 double, f1 double")
-    got = {(r.f0, r.f1): r for r in knn_regress(tdf, qdf, ["f0", "f1"], "y", k=k).collect()}
+    query = np.round(rng.uniform(-0.2, 1.2, size=(120, dims)), 2)
+    names = [f"f{i}" for i in range(dims)]
+    tdf = spark.createDataFrame([(*map(float, p), float(t)) for p, t in zip(train, ty)],
+                                ", ".join(f"{n} double" for n in names) + ", y double")
+    qdf = spark.createDataFrame([tuple(map(float, p)) for p in query], ", ".join(f"{n} double" for n in names))
+    got = {tuple(r[n] for n in names): r for r in knn_regress(tdf, qdf, names, "y", k=k).collect()}
     for q in query:
         dist = np.sqrt(((train - q) ** 2).sum(1))
         dk = np.sort(dist)[k - 1]
         near = dist <= dk + 1e-12
-        r = got[(float(q[0]), float(q[1]))]
+        r = got[tuple(float(v) for v in q)]
         assert r.distance == pytest.approx(dk, abs=1e-12)
         assert r.neighbours == near.sum()
         assert r.predicted == pytest.approx(ty[near].mean(), abs=1e-9)

@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_traffic_stream_equals_batch_and_survives_restart(spark, odd_dir):
@@ -48,6 +48,10 @@ def test_upsert_equals_whole_table_grouping_and_is_idempotent(spark, odd_dir):
     first = W.weekly_sales_upsert(spark, odd_dir, days_per_merge=400)
     assert _rows(first.select(*expected.columns).withColumn("weekly_sales", F.round("weekly_sales", 6)).withColumn("weekly_returns", F.round("weekly_returns", 6))) == \
         _rows(expected.withColumn("weekly_sales", F.round("weekly_sales", 6)).withColumn("weekly_returns", F.round("weekly_returns", 6)))
+    before = first.count()
     state = W.WeeklySalesState(spark, first.inputFiles()[0].split("/grain/")[0])
+    # Replaying lines that were already merged must change nothing.
     state.merge(Tables(spark, odd_dir).daily_sales.limit(500))
-    assert W.weekly_sales_from_state(state).count() == first.count()
+    assert W.weekly_sales_from_state(state).count() == before
+    again = W.weekly_sales_upsert(spark, odd_dir, days_per_merge=400)
+    assert again.count() == before
