@@ -128,33 +128,64 @@ def outlier_flags(df: DataFrame, cols: Sequence[str], threshold: float = 1.5) ->
     return joined.select(*df.columns, *flags)
 
 
+def pairwise_moments(df: DataFrame, cols: Sequence[str]):
+    """Pairwise-complete moments of every column pair from two passes over the rows.
+
+    Pass 1 takes column means (used only as a shift for numerical stability). Pass 2 groups rows by
+    their pattern of NULL cells -- a handful of groups -- and sums the shifted values and all their
+    products with NULL as 0. The rows where columns a and b are both present are exactly the
+    patterns where both are present, so each pair's count, sums and cross products are sums over
+    those patterns. Returns a list of (i, j, n, sxx, syy, sxy) with centred sums of squares.
+    """
+    k = len(cols)
+    vals = df.select(*[_num(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    shift_row = vals.agg(*[F.avg(f"_v{i}").alias(f"m{i}") for i in range(k)]).collect()[0]
+    shift = [float(shift_row[f"m{i}"] or 0.0) for i in range(k)]
+    d = [F.coalesce(F.col(f"_v{i}") - F.lit(shift[i]), F.lit(0.0)) for i in range(k)]
+    pattern = F.concat(*[F.col(f"_v{i}").isNull().cast("int").cast("string") for i in range(k)])
+    sums = [F.sum(d[i]).alias(f"s{i}") for i in range(k)]
+    prods = [F.sum(d[i] * d[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    rows = vals.groupBy(pattern.alias("_pat")).agg(F.count(F.lit(1)).alias("_n"), *sums, *prods).collect()
+    out = []
+    for i in range(k):
+        for j in range(i + 1, k):
+            n = sx = sy = sxx = syy = sxy = 0.0
+            for r in rows:
+                pat = r["_pat"]
+                if pat[i] == "0" and pat[j] == "0":
+                    n += r["_n"]
+                    sx += r[f"s{i}"]
+                    sy += r[f"s{j}"]
+                    sxx += r[f"p{i}_{i}"]
+                    syy += r[f"p{j}_{j}"]
+                    sxy += r[f"p{i}_{j}"]
+            if n > 0:
+                cxx, cyy, cxy = sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n
+                # A spread below rounding noise of the raw sum of squares is a constant column.
+                if cxx <= 1e-13 * (sxx + n * shift[i] ** 2):
+                    cxx = 0.0
+                if cyy <= 1e-13 * (syy + n * shift[j] ** 2):
+                    cyy = 0.0
+            else:
+                cxx = cyy = cxy = None
+            out.append((i, j, int(n), cxx, cyy, cxy))
+    return out
+
+
 def correlation_pairs(df: DataFrame, cols: Sequence[str], min_r: float = 0.9) -> DataFrame:
-    """Pearson r (3 decimals, half even), n and two-sided p for every pair, in one aggregation.
+    """Pearson r (3 decimals, half even), n and two-sided p for every column pair.
 
-    r and p are NULL when n < 3 or a column is constant over the pair's complete rows; ``high``
-    flags rounded r > ``min_r`` (signed).
+    Pairwise-complete moments of all pairs come from one grouped aggregation
+    (:func:`pairwise_moments`). r and p are NULL when n < 3 or a column is constant over the pair's
+    complete rows; ``high`` flags rounded r > ``min_r`` (signed).
     """
     cols = list(cols)
-    pairs = list(combinations(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        y, x = _num(cols[i]), _num(cols[j])
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-            F.col(f"n_{i}_{j}").alias("n"), F.col(f"sxy_{i}_{j}").alias("sxy"),
-            F.col(f"sxx_{i}_{j}").alias("sxx"), F.col(f"syy_{i}_{j}").alias("syy"),
-        )
-        for i, j in pairs
+    spark = df.sparkSession
+    rows = [
+        (cols[i], cols[j], n, sxx, syy, sxy)
+        for i, j, n, sxx, syy, sxy in pairwise_moments(df, cols)
     ]
-    long = wide.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    long = spark.createDataFrame(rows, "col_a string, col_b string, n bigint, sxx double, syy double, sxy double")
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)

@@ -13,7 +13,7 @@ from quarry.operators import profiling as P
 from quarry.operators.regression import ols_table, univariate_fits
 from quarry.operators.retail import FLAT_COLUMNS, FLAT_KEY, HOLIDAY_COLUMNS, SEGMENT_COLUMNS, segment
 from quarry.plans.retail import build_flat_file
-from quarry.session import output_path
+from quarry.session import cut_lineage, output_path
 from quarry.sources.sinks import read_csv, write_csv
 from quarry.sources.tables import Tables
 
@@ -27,8 +27,11 @@ CATEGORICAL = ["onpromotion", "city", "state", "store_type", "store_cluster", "p
 
 
 def flat_with_double_oil(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat file with the oil mean as a double, materialised once in the checkpoint folder:
+    the analyses below take several passes (moments, quantile sketches, exact bands) and should
+    not rebuild the weekly aggregation of the sale lines for each of them."""
     flat = build_flat_file(Tables(spark, tables_dir))
-    return flat.withColumn("oil_weekly_avg", F.col("oil_weekly_avg").cast("double"))
+    return cut_lineage(flat.withColumn("oil_weekly_avg", F.col("oil_weekly_avg").cast("double")))
 
 
 def log_sales() -> F.Column:

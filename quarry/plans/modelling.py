@@ -151,7 +151,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, est in M.model_zoo().items():
         model = M.feature_pipeline(FEATURES, est).fit(train)
         scored.append(M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)))
-    knn = _knn_scores(spark, rows, "dev", k=1).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
+    knn = _knn_scores(spark, rows, "dev", k=1, features=KNN_FEATURES).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
     scored.append(knn.withColumn("residual", F.col("actual") - F.col("predicted")))
     medians = _train_medians(rows)
     scaled_train, scaled_rows, scaled_cols = _scaled(rows, FEATURES, medians)
@@ -187,9 +187,9 @@ def _scaled(rows: DataFrame, features: list[str], fill: dict | None = None):
     return scaled.filter(F.col("split") == "train"), scaled, [f"_s_{f}" for f in keep]
 
 
-def _knn_scores(spark, rows: DataFrame, split: str, k: int = 1) -> DataFrame:
+def _knn_scores(spark, rows: DataFrame, split: str, k: int = 1, features: list[str] = FEATURES) -> DataFrame:
     """Nearest-neighbour predictions of ``split`` rows from train rows on scaled features."""
-    train, scaled, feats = _scaled(rows, FEATURES, _train_medians(rows))
+    train, scaled, feats = _scaled(rows, features, _train_medians(rows))
     queries = scaled.filter(F.col("split") == split)
     pred = knn_regress(train, queries, feats, "label", k=k)
     return queries.join(pred, feats, "left").select(*FLAT_KEY, "split", F.col("label").alias("actual"), "predicted",
