@@ -80,7 +80,9 @@ def words(text: Column) -> Column:
 def word_frequency(df: DataFrame, text_col: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent case-sensitive words, ties by word in binary order.
 
-    Word counts are a partial/final aggregation, so a very common word is combined map-side.
+    Word counts are a partial/final aggregation, so a very common word is combined map-side; the
+    top k is a distributed top-N (each partition keeps its own k best before they are merged), so
+    no task ever sorts the whole vocabulary.
     """
     from quarry.operators.relational import rank_rows
 
@@ -89,5 +91,6 @@ def word_frequency(df: DataFrame, text_col: str, k: int = 20) -> DataFrame:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("quantity"))
     )
-    ranked = rank_rows(counts, [F.col("quantity").desc(), F.col("word").asc()])
-    return ranked.filter(F.col("rank") <= k).select("rank", "word", "quantity")
+    order = [F.col("quantity").desc(), F.col("word").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return rank_rows(top, order).select("rank", "word", "quantity")

@@ -137,11 +137,12 @@ def grade_share(ed: DataFrame, qualifies: Column, count_name: str) -> DataFrame:
     return out.select("department_name", "n_students", count_name, pct(F.col(count_name), F.col("n_students")).alias("pct"))
 
 
-def teacher_ranking(teachers: DataFrame, courses: DataFrame, enrolments: DataFrame) -> DataFrame:
+def teacher_ranking(teachers: DataFrame, courses: DataFrame, enrolments: DataFrame, top: int | None = None) -> DataFrame:
     """Every teacher with the mean grade over their courses' enrolments, ranked descending.
 
     Means are aggregated per teacher before meeting the teacher table, so the join is one row
-    per teacher. The ranking is over the (bounded) teacher list.
+    per teacher. The ranking is over the (bounded) teacher list; with ``top`` only the first
+    ``top`` positions are produced, through a distributed top-N.
     """
     per_teacher = (
         enrolments.distinct()
@@ -150,7 +151,10 @@ def teacher_ranking(teachers: DataFrame, courses: DataFrame, enrolments: DataFra
         .agg(exact_mean("degree", 1).alias("avg_degree"))
     )
     joined = teachers.select("teacher_id", "first_name", "last_name").join(per_teacher, "teacher_id", "left")
-    w = Window.orderBy(F.col("avg_degree").desc_nulls_last(), F.col("teacher_id").asc())
+    order = [F.col("avg_degree").desc_nulls_last(), F.col("teacher_id").asc()]
+    if top is not None:
+        joined = joined.orderBy(*order).limit(max(top, 0))
+    w = Window.orderBy(*order)
     return joined.select(
         F.row_number().over(w).cast("int").alias("rank"), "teacher_id", "first_name", "last_name", "avg_degree"
     )
@@ -179,17 +183,10 @@ def course_roster(
     dims = c.join(d, c.c_dept == d.department_id, "full")
     dims = dims.join(t, dims.c_teacher == t.teacher_id, "full")
     keys = ["department_name", "course_id", "course_name", "teacher_id", "first_name", "last_name"]
-    per_course = counted.filter(F.col("cid").isNotNull())
-    rows = dims.join(per_course, dims.course_id == per_course.cid, "left").select(*keys, "n")
-    unknown = counted.filter(F.col("cid").isNull()).select(
-        *[F.lit(None).cast(dtype).alias(k) for k, dtype in zip(keys, ["string", "bigint", "string", "bigint", "string", "string"])],
-        "n",
-    )
-    return (
-        rows.unionByName(unknown)
-        .groupBy(*keys)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_students"))
-    )
+    # The count of enrolments of unknown courses has a NULL key, so it matches no course and comes
+    # out of the full join as one row with every attribute NULL.
+    rows = dims.join(counted, dims.course_id == counted.cid, "full")
+    return rows.groupBy(*keys).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_students"))
 
 
 def student_transcript_long(

@@ -7,7 +7,8 @@ probability p sits at position h = p*(n-1); with k = floor(h) it is x[k] + (h-k)
 Spark's exact ``percentile`` keeps every distinct value of a group in memory, which is fine for
 small groups but not for a group holding a third of a 100 TB table. So:
 
-* groups with at most ``small_group`` rows use ``percentile`` directly;
+* groups with at most ``small_group`` rows (default one million) use ``percentile`` directly,
+  which holds at most that many distinct values per group;
 * larger groups first get a mergeable ``percentile_approx`` sketch (rank error at most n/accuracy)
   evaluated just below and just above each target probability. Only the values between those two
   brackets -- about 6n/accuracy of them -- are ranked exactly, with the count of values below the
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import sized_broadcast
 
-SMALL_GROUP = 50_000
+SMALL_GROUP = 1_000_000
 DEFAULT_ACCURACY = 10_000
 
 

@@ -110,3 +110,62 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.limit(1).withColumn(key, F.lit(0))), key)
         .drop(key)
     )
+
+
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:
+    """The numeric (integer, floating, decimal) or the categorical (all other) columns."""
+    def is_numeric(t: str) -> bool:
+        return t in NUMERIC_TYPES or t.startswith("decimal")
+
+    keep = [f.name for f in df.schema.fields if is_numeric(f.dataType.simpleString()) == (kind == "numeric")]
+    return df.select(*keep)
+
+
+def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
+    """``UPDATE ... SET ... WHERE``: every right-hand side sees the row as it was before."""
+    return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
+def mask_where(df: DataFrame, cols: Sequence[str], keep_if) -> DataFrame:
+    """Set cells to NULL where ``keep_if(column)`` is false; rows are kept."""
+    return df.withColumns({c: F.when(keep_if(F.col(c)), F.col(c)) for c in cols})
+
+
+def pivot_agg(df: DataFrame, keys: Sequence[str], col: str, values: Sequence, agg: Column) -> DataFrame:
+    """Long to wide on a fixed value list; a missing cell is NULL."""
+    return df.groupBy(*keys).pivot(col, list(values)).agg(agg)
+
+
+def row_reduce(cols: Sequence[str], how: str = "mean") -> Column:
+    """Row-wise sum or mean across columns; the mean skips NULLs and is NULL when all are."""
+    present = F.array_compact(F.array(*[F.col(c).cast("double") for c in cols]))
+    total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
+    if how == "sum":
+        return total
+    return F.when(F.size(present) > 0, total / F.size(present))
+
+
+def window_partition_agg(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """avg, max and min of ``col`` over each whole partition of ``keys``, rows kept."""
+    w = Window.partitionBy(*keys)
+    return df.withColumns({
+        f"{col}_avg": F.avg(col).over(w), f"{col}_max": F.max(col).over(w), f"{col}_min": F.min(col).over(w),
+    })
+
+
+def align_columns(frames: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Column-wise concatenation of frames aligned on a row key (rows stay on their key)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, list(key), "full")
+    return out
+
+
+def map_lookup(c: str | Column, mapping: dict, default=None) -> Column:
+    """Look a value up in a literal mapping, with a fallback for absent keys."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    found = F.try_element_at(F.create_map(*pairs), F.col(c) if isinstance(c, str) else c)
+    return found if default is None else F.coalesce(found, F.lit(default))

@@ -62,8 +62,13 @@ def teacher_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def teacher_ranking_page(spark: SparkSession, tables_dir: str, start: int = 0, stop: int = 20) -> DataFrame:
-    """Positions ``[start, stop)`` of the teacher ranking."""
-    ranking = teacher_ranking(spark, tables_dir)
+    """Positions ``[start, stop)`` of the teacher ranking.
+
+    Only the first ``stop`` teachers of the order are needed, so they are taken with a distributed
+    top-N and numbered afterwards.
+    """
+    t = Tables(spark, tables_dir)
+    ranking = C.teacher_ranking(t.teachers, t.courses, t.enrolments, top=stop)
     return ranking.filter((F.col("rank") > start) & (F.col("rank") <= stop))
 
 

@@ -131,13 +131,21 @@ def store_weeks_from_state(state: WeeklySalesState) -> DataFrame:
     )
 
 
-def _file_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir.rstrip("/"))
-    )
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def _file_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """A table as a stream of files: ``<name>.parquet`` may be one file or a folder that keeps
+    receiving new files (each new file is picked up by a later micro-batch)."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
 def weekly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

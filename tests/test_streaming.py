@@ -55,3 +55,36 @@ def test_upsert_equals_whole_table_grouping_and_is_idempotent(spark, odd_dir):
     assert W.weekly_sales_from_state(state).count() == before
     again = W.weekly_sales_upsert(spark, odd_dir, days_per_merge=400)
     assert again.count() == before
+
+
+def test_sales_stream_resumes_over_new_files(spark, odd_dir, tmp_path):
+    import shutil
+
+    from quarry.sources.tables import table_path
+
+    folder = tmp_path / "tables"
+    target = folder / "daily_sales.parquet"
+    sales = Tables(spark, odd_dir).daily_sales
+    cut1, cut2 = "2014-06-01", "2016-01-01"
+    parts = [sales.filter(F.col("date") < cut1), sales.filter((F.col("date") >= cut1) & (F.col("date") < cut2)),
+             sales.filter(F.col("date") >= cut2)]
+    staging = tmp_path / "staging"
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(staging / str(i)))
+    target.mkdir(parents=True)
+
+    def publish(i):
+        src = [p for p in (staging / str(i)).iterdir() if p.name.endswith(".parquet")][0]
+        shutil.copy(src, target / f"part-{i}.parquet")
+
+    publish(0)
+    first = {(r.yyyyww, r.store_nbr): r.lines for r in W.weekly_sales_stream(spark, str(folder)).collect()}
+    publish(1)
+    publish(2)
+    final = W.weekly_sales_stream(spark, str(folder))
+    expected = sales.dropDuplicates(["id"]).groupBy(year_week("date").alias("yyyyww"), "store_nbr").agg(
+        F.count(F.lit(1)).alias("lines"))
+    assert {(r.yyyyww, r.store_nbr): r.lines for r in final.collect()} == {
+        (r.yyyyww, r.store_nbr): r.lines for r in expected.collect()}
+    assert len(first) < len({(r.yyyyww, r.store_nbr) for r in expected.collect()})
+    assert table_path(str(folder), "daily_sales").endswith("daily_sales.parquet")
