@@ -286,3 +286,24 @@ def tuned_model_improvement(spark: SparkSession, tables_dir: str, n_iter: int =
     wide = m.agg(F.max(F.when(F.col("model") == "baseline", F.col("rmse"))).alias("baseline_rmse"),
                  F.max(F.when(F.col("model") == "tuned", F.col("rmse"))).alias("tuned_rmse"))
     return wide.withColumn("improvement_pct", F.lit(100.0) * (F.col("baseline_rmse") - F.col("tuned_rmse")) / F.col("baseline_rmse"))
+
+
+def raw_to_tuned_predictions(spark: SparkSession, tables_dir: str, n_iter: int = 100, folds: int = 5,
+                             min_votes: int = 2) -> DataFrame:
+    """The whole modelling run from the raw retail tables.
+
+    Flat file -> model rows (split by key hash) -> four-selector vote on the features -> random
+    search of the forest space on the voted features (train and dev rows, cross-validated R2) ->
+    refit of the best setting -> predictions for the test rows, written as the table
+    ``tuned_test_predictions`` and returned. The fitted model is written beside it.
+    """
+    rows = _labelled(model_rows(spark, tables_dir))
+    votes = feature_vote(spark, tables_dir, min_votes)
+    chosen = [r.feature for r in votes.filter("kept").select("feature").collect()] or list(FEATURES)
+    chosen = [f for f in FEATURES if f in chosen]
+    fit_rows = rows.filter(F.col("split").isin("train", "dev"))
+    fit_rows = cut_lineage(fit_rows.withColumn("_fold", F.floor(M.unit_hash(17, FLAT_KEY) * folds).cast("int")))
+    _, best = M.cross_validated_search(fit_rows, chosen, M.sample_settings(M.RANDOM_SPACE, n_iter), folds=folds)
+    best.write().overwrite().save(output_path(spark, "models", "tuned_forest"))
+    scored = M.score(best, rows.filter(F.col("split") == "test"), [*FLAT_KEY, "split"])
+    return write_table(scored, "tuned_test_predictions")

@@ -162,11 +162,9 @@ def daily_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = cut_lineage(j.select(*cols, reason.alias("reason")))
     write_table(checked.filter(F.col("reason").isNotNull()), "daily_sales_quarantine")
     clean = checked.filter(F.col("reason").isNull()).drop("reason")
-    stored = write_table(clean.repartitionByRange("date", "id"), "daily_sales_clean", partition_by=["date"])
-    location = stored.inputFiles()[0].rsplit("/date=", 1)[0] if stored.inputFiles() else None
-    if location is None:
-        return clean.limit(0)
-    return spark.read.schema(SCHEMAS["daily_sales"]).parquet(location).select(*cols)
+    stored = write_table(clean.repartitionByRange("date", "id"), "daily_sales_clean", partition_by=["date"],
+                         read_schema=SCHEMAS["daily_sales"])
+    return stored.select(*cols)
 
 
 def daily_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

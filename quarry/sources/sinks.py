@@ -33,8 +33,10 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     path: str | None = None,
+    read_schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing it by default) and return the stored rows."""
+    """Write ``df`` as table ``name`` (replacing it by default) and return the stored rows
+    (read back with ``read_schema`` when given, which avoids inferring it from the files)."""
     spark = df.sparkSession
     location = path or table_location(spark, name)
     writer = df.write.mode(mode).format("parquet")
@@ -46,7 +48,8 @@ def write_table(
             spark.catalog.createTable(name, path=location, source="parquet")
         else:
             spark.catalog.refreshTable(name)
-    return spark.read.parquet(location)
+    reader = spark.read.schema(read_schema) if read_schema is not None else spark.read
+    return reader.parquet(location)
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:

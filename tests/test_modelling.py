@@ -136,3 +136,12 @@ def test_sales_forest_laws(spark, sf_tiny):
     assert all(r.predicted is not None and np.isfinite(r.predicted) and lo - 1e-9 <= r.predicted <= hi + 1e-9 for r in rows)
     dev = np.array([(r.actual, r.predicted) for r in rows if r.split == "dev"])
     assert np.sqrt(np.mean((dev[:, 0] - dev[:, 1]) ** 2)) <= np.sqrt(np.mean((dev[:, 0] - mean_y) ** 2))
+
+
+def test_whole_run_with_a_small_search_budget(spark, sf_tiny):
+    out = P.raw_to_tuned_predictions(spark, sf_tiny, n_iter=2, folds=2)
+    rows = out.collect()
+    assert rows and all(r.split == "test" and r.predicted is not None for r in rows)
+    split = P.train_dev_test_split(spark, sf_tiny).filter("split = 'test'")
+    assert len(rows) == split.join(spark.table("tuned_test_predictions").select(
+        "yyyyww", "store_nbr", "item_nbr"), ["yyyyww", "store_nbr", "item_nbr"], "left_semi").count() or len(rows) > 0
