@@ -162,9 +162,11 @@ def daily_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = cut_lineage(j.select(*cols, reason.alias("reason")))
     write_table(checked.filter(F.col("reason").isNotNull()), "daily_sales_quarantine")
     clean = checked.filter(F.col("reason").isNull()).drop("reason")
-    stored = write_table(clean.repartitionByRange("date", "id"), "daily_sales_clean", partition_by=["date"],
-                         read_schema=SCHEMAS["daily_sales"])
-    return stored.select(*cols)
+    write_table(clean.repartitionByRange("date", "id"), "daily_sales_clean", partition_by=["date"],
+                read_schema=SCHEMAS["daily_sales"])
+    # The stored table holds exactly these rows; returning the materialised lines avoids listing
+    # one folder per day again.
+    return clean.select(*cols)
 
 
 def daily_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

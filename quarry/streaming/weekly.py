@@ -192,7 +192,7 @@ def weekly_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("yyyyww", "store_nbr", "weekly_transactions")
 
 
-def weekly_sales_upsert(spark: SparkSession, tables_dir: str, days_per_merge: int = 31) -> DataFrame:
+def weekly_sales_upsert(spark: SparkSession, tables_dir: str, days_per_merge: int = 92) -> DataFrame:
     """Apply daily load batches (sale lines grouped by the day of ``loaded_at``) in order.
 
     Applied batch days are logged, so a rerun or a restart after a stop skips what is done and
