@@ -135,7 +135,8 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]):
     their pattern of NULL cells -- a handful of groups -- and sums the shifted values and all their
     products with NULL as 0. The rows where columns a and b are both present are exactly the
     patterns where both are present, so each pair's count, sums and cross products are sums over
-    those patterns. Returns a list of (i, j, n, sxx, syy, sxy) with centred sums of squares.
+    those patterns. Returns a list of (i, j, n, sxx, syy, sxy, mean_i, mean_j) with centred sums of
+    squares and the means of both columns over the pair's complete rows.
     """
     k = len(cols)
     vals = df.select(*[_num(c).alias(f"_v{i}") for i, c in enumerate(cols)])
@@ -159,8 +160,10 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]):
                     sxx += r[f"p{i}_{i}"]
                     syy += r[f"p{j}_{j}"]
                     sxy += r[f"p{i}_{j}"]
+            mx = my = None
             if n > 0:
                 cxx, cyy, cxy = sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n
+                mx, my = shift[i] + sx / n, shift[j] + sy / n
                 # A spread below rounding noise of the raw sum of squares is a constant column.
                 if cxx <= 1e-13 * (sxx + n * shift[i] ** 2):
                     cxx = 0.0
@@ -168,7 +171,7 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]):
                     cyy = 0.0
             else:
                 cxx = cyy = cxy = None
-            out.append((i, j, int(n), cxx, cyy, cxy))
+            out.append((i, j, int(n), cxx, cyy, cxy, mx, my))
     return out
 
 
@@ -183,7 +186,7 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], min_r: float = 0.9) ->
     spark = df.sparkSession
     rows = [
         (cols[i], cols[j], n, sxx, syy, sxy)
-        for i, j, n, sxx, syy, sxy in pairwise_moments(df, cols)
+        for i, j, n, sxx, syy, sxy, _, _ in pairwise_moments(df, cols)
     ]
     long = spark.createDataFrame(rows, "col_a string, col_b string, n bigint, sxx double, syy double, sxy double")
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0) & (F.col("syy") > 0)
