@@ -26,12 +26,12 @@ NUMERIC = ["weekly_sales", *FEATURES]
 CATEGORICAL = ["onpromotion", "city", "state", "store_type", "store_cluster", "perishable_item", "item_class"]
 
 
-def flat_with_double_oil(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flat_with_double_oil(spark: SparkSession, tables_dir: str, materialise: bool = True) -> DataFrame:
     """The flat file with the oil mean as a double, materialised once in the checkpoint folder:
     the analyses below take several passes (moments, quantile sketches, exact bands) and should
     not rebuild the weekly aggregation of the sale lines for each of them."""
-    flat = build_flat_file(Tables(spark, tables_dir))
-    return cut_lineage(flat.withColumn("oil_weekly_avg", F.col("oil_weekly_avg").cast("double")))
+    flat = build_flat_file(Tables(spark, tables_dir)).withColumn("oil_weekly_avg", F.col("oil_weekly_avg").cast("double"))
+    return cut_lineage(flat) if materialise else flat
 
 
 def log_sales() -> F.Column:

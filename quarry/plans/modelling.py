@@ -33,7 +33,7 @@ EVENT_WEEKS = [201616, 201617, 201618, 201619]
 
 def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat-file rows with the key, split, features (doubles) and target y, stored once."""
-    flat = flat_with_double_oil(spark, tables_dir)
+    flat = flat_with_double_oil(spark, tables_dir, materialise=False)
     rows = M.as_training_frame(flat, FEATURES, F.log1p(F.col("weekly_sales")), keep=FLAT_KEY)
     rows = rows.withColumn("split", M.split_column(FLAT_KEY)).withColumnRenamed("label", TARGET)
     return cut_lineage(_spread(rows))
@@ -91,7 +91,7 @@ def model_table_prep(spark: SparkSession, tables_dir: str, family: str = "SEAFOO
 
 
 def _selection_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flat = flat_with_double_oil(spark, tables_dir).withColumn(TARGET, F.log1p(F.col("weekly_sales")))
+    flat = flat_with_double_oil(spark, tables_dir, materialise=False).withColumn(TARGET, F.log1p(F.col("weekly_sales")))
     return cut_lineage(_spread(S.complete_rows(flat, TARGET, FEATURES)))
 
 
@@ -197,7 +197,7 @@ def _knn_scores(spark, rows: DataFrame, split: str, k: int = 1, features: list[s
 
 
 def _knn_frames(spark: SparkSession, tables_dir: str, cutoff: int):
-    flat = flat_with_double_oil(spark, tables_dir).filter(F.col("weekly_sales").isNotNull())
+    flat = flat_with_double_oil(spark, tables_dir, materialise=False).filter(F.col("weekly_sales").isNotNull())
     flat = flat.dropna(subset=KNN_FEATURES)
     rows = flat.select(*FLAT_KEY, *[F.col(f).cast("double").alias(f) for f in KNN_FEATURES],
                        F.log1p("weekly_sales").alias("label"),
@@ -239,13 +239,13 @@ def _train_medians(rows: DataFrame) -> dict:
 
 def missingness_mechanism(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per numeric flat-file column with nulls, logistic regression of its null flag on the others."""
-    flat = cut_lineage(_spread(flat_with_double_oil(spark, tables_dir).select(*NUMERIC)))
+    flat = cut_lineage(_spread(flat_with_double_oil(spark, tables_dir, materialise=False).select(*NUMERIC)))
     return M.missingness_models(flat, NUMERIC)
 
 
 def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance of every flat-file column across train, dev and test (ANOVA F or chi-square)."""
-    flat = flat_with_double_oil(spark, tables_dir)
+    flat = flat_with_double_oil(spark, tables_dir, materialise=False)
     flat = cut_lineage(_spread(flat.withColumn("split", M.split_column(FLAT_KEY))))
     return M.split_balance(flat, NUMERIC, [c for c in CATEGORICAL if c not in NUMERIC])
 
