@@ -37,3 +37,15 @@ def test_filters_reach_the_scan(spark, sf_tiny):
 def test_dimension_lookups_are_broadcast(spark, sf_tiny):
     plan = _plan(retail.build_flat_file(Tables(spark, sf_tiny)))
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_weekly_roll_up_shuffles_twice(spark, sf_tiny):
+    # One shuffle removes repeated sale lines by id, one combines the weekly partial sums; the
+    # pairing of sales with returns adds none.
+    plan = _plan(retail.weekly_sales_returns(spark, sf_tiny))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_roster_reads_enrolments_once(spark, sf_tiny):
+    plan = _plan(college.course_roster(spark, sf_tiny))
+    assert sum("enrolments.parquet" in line and "FileScan" in line for line in plan.splitlines()) == 1
