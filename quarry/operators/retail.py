@@ -410,3 +410,23 @@ def naive_forecast_pairs(units: DataFrame) -> DataFrame:
     )
     cur = units.withColumn("prev_yyyyww", previous_year_week(F.col("yyyyww")))
     return cur.join(prev, ["store_nbr", "item_nbr", "prev_yyyyww"], "left").drop("prev_yyyyww")
+
+
+def weekly_family_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly units sold (>= 0), units returned (< 0) and distinct sale lines per store and family.
+
+    Families are trimmed and upper-cased so spelling variants meet; unknown items form a NULL
+    family. Repeated ids count once; NULL quantities count as lines only.
+    """
+    lines = distinct_sale_lines(sales, ["id", "date", "store_nbr", "item_nbr", "unit_sales"])
+    fams = products.select("item_nbr", F.upper(F.trim("family")).alias("family"))
+    u = F.col("unit_sales")
+    return (
+        left_lookup(lines, fams, ["item_nbr"])
+        .groupBy(year_week("date").alias("yyyyww"), "store_nbr", "family")
+        .agg(
+            F.coalesce(F.sum(F.when(u >= 0, u)), F.lit(0.0)).alias("units_sold"),
+            F.coalesce(F.sum(F.when(u < 0, u)), F.lit(0.0)).alias("units_returned"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )

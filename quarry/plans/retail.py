@@ -187,3 +187,9 @@ def daily_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         for i, f in enumerate(fields)
     ])
     return agg.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def weekly_family_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units sold and returned, and sale lines, per store and product family."""
+    t = Tables(spark, tables_dir)
+    return R.weekly_family_sales(t.daily_sales, t.products)

@@ -230,7 +230,18 @@ SELECT CAST(m.year AS INTEGER) AS year, CAST(n AS BIGINT) AS n, CAST(n_valid AS
 FROM m JOIN d ON d.year = m.year
 """
 
+WEEKLY_FAMILY_SALES_SQL = f"""
+WITH lines AS (SELECT DISTINCT id, date, store_nbr, item_nbr, unit_sales FROM daily_sales)
+SELECT {_yw('l.date')} AS yyyyww, l.store_nbr, upper(trim(p.family)) AS family,
+  COALESCE(SUM(l.unit_sales) FILTER (WHERE l.unit_sales >= 0), 0.0) AS units_sold,
+  COALESCE(SUM(l.unit_sales) FILTER (WHERE l.unit_sales < 0), 0.0) AS units_returned,
+  CAST(count(*) AS BIGINT) AS lines
+FROM lines l LEFT JOIN products p ON p.item_nbr = l.item_nbr
+GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
+    "weekly_family_sales": WEEKLY_FAMILY_SALES_SQL,
     "weekly_transactions": WEEKLY_TRANSACTIONS_SQL,
     "weekly_sales_returns": WEEKLY_SALES_RETURNS_SQL,
     "weekly_price_stats": WEEKLY_PRICE_STATS_SQL,

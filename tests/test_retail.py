@@ -23,6 +23,7 @@ JOBS = [
     ("sales_outlier_mask", P.sales_outlier_mask, Q.SALES_OUTLIER_MASK_SQL),
     ("weekly_price_gap_fill", P.weekly_price_gap_fill, Q.WEEKLY_PRICE_GAP_FILL_SQL),
     ("naive_forecast_metrics", P.naive_forecast_metrics, Q.NAIVE_FORECAST_METRICS_SQL),
+    ("weekly_family_sales", P.weekly_family_sales, Q.WEEKLY_FAMILY_SALES_SQL),
 ]
 
 
