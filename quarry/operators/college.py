@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import sized_broadcast
+from quarry.operators.relational import rank_rows_distributed, sized_broadcast
 
 # The four departments reported side by side in the wide transcript: (department name, column).
 TRANSCRIPT_DEPARTMENTS: tuple[tuple[str, str], ...] = (
@@ -141,8 +141,9 @@ def teacher_ranking(teachers: DataFrame, courses: DataFrame, enrolments: DataFra
     """Every teacher with the mean grade over their courses' enrolments, ranked descending.
 
     Means are aggregated per teacher before meeting the teacher table, so the join is one row
-    per teacher. The ranking is over the (bounded) teacher list; with ``top`` only the first
-    ``top`` positions are produced, through a distributed top-N.
+    per teacher. The full ranking is numbered without a single-task window
+    (``rank_rows_distributed``); with ``top`` only the first ``top`` positions are produced,
+    through a distributed top-N.
     """
     per_teacher = (
         enrolments.distinct()
@@ -154,10 +155,12 @@ def teacher_ranking(teachers: DataFrame, courses: DataFrame, enrolments: DataFra
     order = [F.col("avg_degree").desc_nulls_last(), F.col("teacher_id").asc()]
     if top is not None:
         joined = joined.orderBy(*order).limit(max(top, 0))
-    w = Window.orderBy(*order)
-    return joined.select(
-        F.row_number().over(w).cast("int").alias("rank"), "teacher_id", "first_name", "last_name", "avg_degree"
-    )
+        w = Window.orderBy(*order)
+        return joined.select(
+            F.row_number().over(w).cast("int").alias("rank"), "teacher_id", "first_name", "last_name", "avg_degree"
+        )
+    ranked = rank_rows_distributed(joined, order)
+    return ranked.select("rank", "teacher_id", "first_name", "last_name", "avg_degree")
 
 
 def course_roster(

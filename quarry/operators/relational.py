@@ -169,3 +169,26 @@ def map_lookup(c: str | Column, mapping: dict, default=None) -> Column:
     pairs = [F.lit(x) for kv in mapping.items() for x in kv]
     found = F.try_element_at(F.create_map(*pairs), F.col(c) if isinstance(c, str) else c)
     return found if default is None else F.coalesce(found, F.lit(default))
+
+
+def rank_rows_distributed(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based position in a total order without moving every row into one task.
+
+    Rows are range-partitioned by the order and sorted within partitions, so partition p holds a
+    contiguous stretch of the order. ``monotonically_increasing_id`` numbers rows inside each
+    partition (partition id in the upper bits); a per-partition row count -- one small row per
+    partition -- gives each partition's offset. The tagged rows are materialised once in the
+    checkpoint folder, so both passes see the same assignment. ``order`` must end with a unique key.
+    """
+    from quarry.session import cut_lineage
+
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    tagged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    tagged = cut_lineage(tagged.withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    ranked = tagged.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.col("_offset") + local + 1).cast("int")).drop("_mid", "_part", "_offset")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import week_of_year, with_week_keys, year_week
-from quarry.operators.relational import left_lookup, sized_broadcast, top_k_per_group
+from quarry.operators.relational import left_lookup, rank_rows_distributed, sized_broadcast, top_k_per_group
 
 WEEK_KEYS = ["yyyyww", "ww"]
 FLAT_KEY = ["yyyyww", "store_nbr", "item_nbr", "onpromotion", "weekly_returns"]
@@ -216,8 +216,8 @@ def store_totals(weekly_tx: DataFrame, stores: DataFrame) -> DataFrame:
         "store_nbr", "city", F.col("type").alias("store_type"), F.col("cluster").alias("store_cluster")
     )
     joined = left_lookup(totals, shops, ["store_nbr"])
-    w = Window.orderBy(F.col("total_transactions").asc_nulls_last(), F.col("store_nbr").asc())
-    return joined.withColumn("rank_asc", F.row_number().over(w).cast("int")).select(
+    order = [F.col("total_transactions").asc_nulls_last(), F.col("store_nbr").asc()]
+    return rank_rows_distributed(joined, order, "rank_asc").select(
         "store_nbr", "total_transactions", "city", "store_type", "store_cluster", "rank_asc"
     )
 

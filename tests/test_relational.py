@@ -23,3 +23,13 @@ def test_generic_helpers(spark):
     assert got == ["first", "other", "first"]
     ranked = R.slice_rows(df, [F.col("k").desc()], 1, 3).collect()
     assert [r.k for r in ranked] == [2, 1]
+
+
+def test_distributed_rank_matches_a_window_row_number(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), F.col("id").alias("k")).repartition(13)
+    order = [F.col("g").desc(), F.col("k").asc()]
+    got = {r.k: r.rank for r in R.rank_rows_distributed(df, order).collect()}
+    want = {r.k: r.rank for r in df.select("k", F.row_number().over(Window.orderBy(*order)).alias("rank")).collect()}
+    assert got == want
