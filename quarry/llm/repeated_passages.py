@@ -23,36 +23,46 @@ from quarry.llm.words import Windows, grouped_texts
 # row, and that is what every task holds. More windows than cells only let more unique ones pass.
 CELL_BITS = 28
 BLOCK_BITS = 16
-# Windows taken for repeated that a task holds before it settles and passes them on.
-HELD_WINDOWS = 3_000_000
+# Cells, and windows taken for repeated, that a task holds before it counts or settles them.
+HELD_CELLS, HELD_WINDOWS = 8_000_000, 1_000_000
 
 
 def sketch_cells(first: np.ndarray, second: np.ndarray, cell_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each window in either row; the second row's cells come behind the first's."""
     shift = np.uint64(64 - cell_bits)
-    return first >> shift, (second >> shift) + np.uint64(1 << cell_bits)
+    return (first >> shift).astype(np.uint32), (second >> shift).astype(np.uint32) + np.uint32(1 << cell_bits)
+
+
+def counted_blocks(cells: np.ndarray) -> pd.DataFrame:
+    """Cells by block, those that occur once apart from those that occur more often."""
+    cells.sort()
+    new = np.append(True, cells[1:] != cells[:-1])[: len(cells)]
+    again = np.append(~new[1:], False)[: len(cells)]
+    cells, again = cells[new], again[new]
+    blocks, within = cells >> np.uint32(BLOCK_BITS), cells.astype(np.uint16)
+    bounds = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)])
+    parts = list(zip(bounds, np.append(bounds[1:], len(blocks))))
+    return pd.DataFrame({
+        "block": blocks[bounds].astype(np.int32),
+        "once": [within[a:b][~again[a:b]].tobytes() for a, b in parts],
+        "more": [within[a:b][again[a:b]].tobytes() for a, b in parts],
+    })
 
 
 def partition_sketch(width: int, cell_bits: int):
     """A task that counts the windows of its texts: per block of cells, those seen once and more often."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        windows = Windows(width)
+        windows, held, size = Windows(width), [], 0
         for _, texts in grouped_texts(batches):
             first, second, _, _ = windows.of(texts)
-            cells = np.sort(np.concatenate(sketch_cells(first, second, cell_bits)))
-            new = np.append(True, cells[1:] != cells[:-1])[: len(cells)]
-            again = np.append(~new[1:], False)[: len(cells)]
-            cells, again = cells[new], again[new]
-            blocks = (cells >> np.uint64(BLOCK_BITS)).astype(np.int64)
-            within = (cells & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint16)
-            bounds = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)])
-            ends = np.append(bounds[1:], len(blocks))
-            yield pd.DataFrame({
-                "block": blocks[bounds].astype(np.int32),
-                "once": [within[a:b][~again[a:b]].tobytes() for a, b in zip(bounds, ends)],
-                "more": [within[a:b][again[a:b]].tobytes() for a, b in zip(bounds, ends)],
-            })
+            held += sketch_cells(first, second, cell_bits)
+            size += 2 * len(first)
+            if size > HELD_CELLS:
+                yield counted_blocks(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield counted_blocks(np.concatenate(held))
 
     return sketch
 
@@ -117,7 +127,7 @@ def suspected_windows(width: int, cell_bits: int, sketch):
             first, second, text, start = windows.of(texts)
             keep = np.ones(len(first), dtype=bool)
             for cells in sketch_cells(first, second, cell_bits):
-                keep &= (bits[cells >> np.uint64(3)] >> (~cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                keep &= (bits[cells >> np.uint32(3)] >> (~cells & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
             held.append((first[keep], second[keep], rows["doc"].to_numpy()[text[keep]], start[keep]))
             size += int(keep.sum())
             if size > HELD_WINDOWS:

@@ -12,9 +12,9 @@ import numpy as np
 import xxhash
 
 # Remembered words are dropped beyond this number, to bound a task's memory.
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 # Texts are taken together until they have this many words.
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 200_000
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
