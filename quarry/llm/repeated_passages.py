@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import read_corpus_table
 from quarry.llm.words import Windows, grouped_texts
 
-# Two rows of this many cells (as a power of two). The merged sketch keeps one bit a cell, 32 MB a
+# Two rows of this many cells (as a power of two). The merged sketch keeps one bit a cell, 64 MB a
 # row, and that is what every task holds. More windows than cells only let more unique ones pass.
-CELL_BITS = 28
+CELL_BITS = 29
 BLOCK_BITS = 16
 # Cells, and windows taken for repeated, that a task holds before it counts or settles them.
 HELD_CELLS, HELD_WINDOWS = 8_000_000, 1_000_000
@@ -95,7 +95,7 @@ def repeated_cells(docs: DataFrame, width: int, cell_bits: int) -> np.ndarray:
 def settle(first, second, doc, start) -> pd.DataFrame:
     """Decide what one task can: of equal windows only the earliest still needs the other tasks.
 
-    The rest do repeat an earlier window; they leave as ranges of starts without hashes. A window
+    Windows count as equal if 96 bits of their hashes are. The rest do repeat an earlier window; they leave as ranges of starts without hashes. A window
     that a third of all documents share thus reaches the exact grouping once per task.
     """
     order = np.lexsort((start, doc, first))
@@ -104,8 +104,8 @@ def settle(first, second, doc, start) -> pd.DataFrame:
     leader = np.flatnonzero(new)[np.cumsum(new) - 1] if len(first) else np.empty(0, np.int64)
     later = (doc != doc[leader]) | (start != start[leader])
     pending = pd.DataFrame({
-        "first": first[new].view(np.int64), "second": second[new].view(np.int64), "settled": False,
-        "doc": doc[new], "begin": start[new], "end": start[new],
+        "first": first[new].view(np.int64), "second": second[new].view(np.int32), "settled": False,
+        "doc": doc[new], "begin": start[new], "more": 0,
     })
     order = np.lexsort((start[later], doc[later]))
     doc, start = doc[later][order], start[later][order]
@@ -113,7 +113,8 @@ def settle(first, second, doc, start) -> pd.DataFrame:
     at = np.flatnonzero(begins)
     ends = start[np.append(at[1:], len(doc)) - 1] if len(doc) else start
     known = pd.DataFrame({
-        "first": doc[at], "second": start[at], "settled": True, "doc": doc[at], "begin": start[at], "end": ends,
+        "first": doc[at], "second": np.int32(0), "settled": True, "doc": doc[at], "begin": start[at],
+        "more": ends - start[at],
     })
     return pd.concat([pending, known], ignore_index=True)
 
@@ -128,7 +129,7 @@ def suspected_windows(width: int, cell_bits: int, sketch):
             keep = np.ones(len(first), dtype=bool)
             for cells in sketch_cells(first, second, cell_bits):
                 keep &= (bits[cells >> np.uint32(3)] >> (~cells & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
-            held.append((first[keep], second[keep], rows["doc"].to_numpy()[text[keep]], start[keep]))
+            held.append((first[keep], second[keep].astype(np.uint32), rows["doc"].to_numpy()[text[keep]], start[keep]))
             size += int(keep.sum())
             if size > HELD_WINDOWS:
                 yield settle(*map(np.concatenate, zip(*held)))
@@ -140,14 +141,14 @@ def suspected_windows(width: int, cell_bits: int, sketch):
 
 
 def repeated_ranges(docs: DataFrame, width: int, cell_bits: int = CELL_BITS) -> DataFrame:
-    """Ranges of window starts whose words also stand earlier: (doc, begin, end)."""
+    """Ranges of window starts whose words also stand earlier: (doc, begin, how many more follow)."""
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, cell_bits))
     suspects = docs.filter("doc is not null").mapInPandas(
         suspected_windows(width, cell_bits, sketch),
-        "first long, second long, settled boolean, doc long, begin long, end long",
+        "first long, second int, settled boolean, doc long, begin long, more long",
     )
     place = F.rank().over(Window.partitionBy("first", "second", "settled").orderBy("doc", "begin"))
-    return suspects.withColumn("place", place).filter("settled or place > 1").select("doc", "begin", "end")
+    return suspects.withColumn("place", place).filter("settled or place > 1").select("doc", "begin", "more")
 
 
 def drop_covered(width: int):
@@ -160,7 +161,7 @@ def drop_covered(width: int):
                 if ranges is not None and len(ranges):
                     change = np.zeros(len(words) + 1, dtype=np.int64)
                     np.add.at(change, [x["begin"] for x in ranges], 1)
-                    np.add.at(change, [x["end"] + width for x in ranges], -1)
+                    np.add.at(change, [x["begin"] + x["more"] + width for x in ranges], -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 kept.append(words)
             yield pd.DataFrame({
@@ -186,7 +187,7 @@ def remove_repeated_passages(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
     ranges = repeated_ranges(texts, width, cell_bits)
-    ranges = ranges.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    ranges = ranges.groupBy("doc").agg(F.collect_list(F.struct("begin", "more")).alias("ranges"))
     kept = texts.join(ranges, "doc", "left").mapInPandas(
         drop_covered(width), "doc long, n_words long, n_removed long, kept_text string"
     )
