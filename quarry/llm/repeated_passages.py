@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import read_corpus_table
 from quarry.llm.words import Windows, grouped_texts
 
-# Two rows of this many cells (as a power of two). The merged sketch keeps one bit a cell, 64 MB a
-# row, and that is what every task holds. More windows than cells only let more unique ones pass.
-CELL_BITS = 29
+# The sketch has two rows of about two cells a word, up to this power of two. Merged it keeps one bit a
+# cell, at most 32 MB a row, and that is what every task holds. Beyond that size more unique windows
+# pass the sketch; the exact grouping then has more to do, and the result is the same.
+MAX_CELL_BITS = 28
 BLOCK_BITS = 16
 # Cells, and windows taken for repeated, that a task holds before it counts or settles them.
 HELD_CELLS, HELD_WINDOWS = 8_000_000, 1_000_000
@@ -33,6 +34,16 @@ def sketch_cells(first: np.ndarray, second: np.ndarray, cell_bits: int) -> tuple
     return (first >> shift).astype(np.uint32), (second >> shift).astype(np.uint32) + np.uint32(1 << cell_bits)
 
 
+def packed(cells: np.ndarray) -> bytes:
+    """Rising cell numbers as gaps, low bytes before high ones, which compress well in a shuffle."""
+    return np.diff(cells, prepend=np.uint16(0)).astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def unpacked(gaps: bytes) -> np.ndarray:
+    planes = np.frombuffer(gaps, dtype=np.uint8).reshape(2, -1)
+    return np.cumsum(planes.T.copy().view("<u2").ravel(), dtype=np.uint16)
+
+
 def counted_blocks(cells: np.ndarray) -> pd.DataFrame:
     """Cells by block, those that occur once apart from those that occur more often."""
     cells.sort()
@@ -44,8 +55,8 @@ def counted_blocks(cells: np.ndarray) -> pd.DataFrame:
     parts = list(zip(bounds, np.append(bounds[1:], len(blocks))))
     return pd.DataFrame({
         "block": blocks[bounds].astype(np.int32),
-        "once": [within[a:b][~again[a:b]].tobytes() for a, b in parts],
-        "more": [within[a:b][again[a:b]].tobytes() for a, b in parts],
+        "once": [packed(within[a:b][~again[a:b]]) for a, b in parts],
+        "more": [packed(within[a:b][again[a:b]]) for a, b in parts],
     })
 
 
@@ -74,9 +85,9 @@ def merge_sketches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, once, more in zip(part["block"], part["once"], part["more"]):
             if block not in counts:
                 counts[block] = np.zeros(1 << BLOCK_BITS, dtype=np.uint8)
-            cells = np.frombuffer(once, dtype=np.uint16)
+            cells = unpacked(once)
             counts[block][cells] = np.minimum(counts[block][cells] + 1, 2)
-            counts[block][np.frombuffer(more, dtype=np.uint16)] = 2
+            counts[block][unpacked(more)] = 2
     for block, cells in counts.items():
         yield pd.DataFrame({"block": [block], "repeated": [np.packbits(cells > 1).tobytes()]})
 
@@ -101,20 +112,21 @@ def settle(first, second, doc, start) -> pd.DataFrame:
     order = np.lexsort((start, doc, first))
     first, second, doc, start = (x[order] for x in (first, second, doc, start))
     new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[: len(first)]
-    leader = np.flatnonzero(new)[np.cumsum(new) - 1] if len(first) else np.empty(0, np.int64)
+    leader = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (doc != doc[leader]) | (start != start[leader])
+    at = np.flatnonzero(new)
+    at = at[np.lexsort((start[at], doc[at]))]
     pending = pd.DataFrame({
-        "first": first[new].view(np.int64), "second": second[new].view(np.int32), "settled": False,
-        "doc": doc[new], "begin": start[new], "more": 0,
+        "settled": False, "more": 0, "doc": doc[at], "begin": start[at],
+        "first": first[at].view(np.int64), "second": second[at].view(np.int32),
     })
     order = np.lexsort((start[later], doc[later]))
     doc, start = doc[later][order], start[later][order]
-    begins = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))[: len(doc)]
-    at = np.flatnonzero(begins)
-    ends = start[np.append(at[1:], len(doc)) - 1] if len(doc) else start
+    at = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))[: len(doc)])
+    ends = start[np.append(at[1:], len(doc)) - 1][: len(at)] if len(doc) else start
     known = pd.DataFrame({
-        "first": doc[at], "second": np.int32(0), "settled": True, "doc": doc[at], "begin": start[at],
-        "more": ends - start[at],
+        "settled": True, "more": ends - start[at], "doc": doc[at], "begin": start[at],
+        "first": doc[at], "second": start[at].astype(np.int32),
     })
     return pd.concat([pending, known], ignore_index=True)
 
@@ -140,12 +152,14 @@ def suspected_windows(width: int, cell_bits: int, sketch):
     return suspects
 
 
-def repeated_ranges(docs: DataFrame, width: int, cell_bits: int = CELL_BITS) -> DataFrame:
+def repeated_ranges(docs: DataFrame, width: int) -> DataFrame:
     """Ranges of window starts whose words also stand earlier: (doc, begin, how many more follow)."""
+    words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
+    cell_bits = min(MAX_CELL_BITS, max(BLOCK_BITS, words.bit_length() + 1))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, cell_bits))
     suspects = docs.filter("doc is not null").mapInPandas(
         suspected_windows(width, cell_bits, sketch),
-        "first long, second int, settled boolean, doc long, begin long, more long",
+        "settled boolean, more long, doc long, begin long, first long, second int",
     )
     place = F.rank().over(Window.partitionBy("first", "second", "settled").orderBy("doc", "begin"))
     return suspects.withColumn("place", place).filter("settled or place > 1").select("doc", "begin", "more")
@@ -175,7 +189,7 @@ def drop_covered(width: int):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text", cell_bits: int = CELL_BITS
+    docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Texts without words of windows that start earlier: (id, n_words, n_removed, kept_text).
 
@@ -186,7 +200,7 @@ def remove_repeated_passages(
     columns are neither read nor returned.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    ranges = repeated_ranges(texts, width, cell_bits)
+    ranges = repeated_ranges(texts, width)
     ranges = ranges.groupBy("doc").agg(F.collect_list(F.struct("begin", "more")).alias("ranges"))
     kept = texts.join(ranges, "doc", "left").mapInPandas(
         drop_covered(width), "doc long, n_words long, n_removed long, kept_text string"
