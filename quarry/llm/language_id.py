@@ -27,7 +27,7 @@ BLOCK_CHARS = 4_000
 LEVEL = 6
 # A text this short saves too few bytes to tell languages apart. It is compressed next to each of
 # several parts of the sample instead, and the sizes are added up.
-SHORT_CHARS, SAMPLE_PARTS = 200, 16
+SHORT_CHARS, SAMPLE_PARTS, LEAST_PART = 200, 16, 2_000
 # A lead of the best language over the second, as a share of the second's size, below which a text is rejected.
 NARROW_MARGIN = 0.01
 
@@ -62,7 +62,8 @@ def compressor(sample: bytes) -> zstandard.ZstdCompressor:
 def compressors(samples: tuple[tuple[str, bytes], ...], parts: int) -> list[tuple[str, list]]:
     """Per language, compressors for so many parts of its sample."""
     cut = lambda sample, size: [sample[i : i + size] for i in range(0, len(sample), size)]
-    return [(lang, [compressor(x) for x in cut(sample, -(-len(sample) // parts))]) for lang, sample in samples]
+    size = lambda sample: max(LEAST_PART, -(-len(sample) // parts))
+    return [(lang, [compressor(x) for x in cut(sample, size(sample))]) for lang, sample in samples]
 
 
 def classify(text: str | None, samples: tuple[tuple[str, bytes], ...], narrow: float) -> tuple[str, float]:

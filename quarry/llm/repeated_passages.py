@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,7 +136,8 @@ def suspected_windows(width: int, cell_bits: int, sketch):
     """A task that passes on the windows that the merged sketch takes for repeated."""
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        windows, bits, held, size = Windows(width), sketch.value, [], 0
+        bits = np.frombuffer(zstandard.decompress(sketch.value), dtype=np.uint8)
+        windows, held, size = Windows(width), [], 0
         for rows, texts in grouped_texts(batches):
             first, second, text, start = windows.of(texts)
             keep = np.ones(len(first), dtype=bool)
@@ -156,7 +158,8 @@ def repeated_ranges(docs: DataFrame, width: int) -> DataFrame:
     """Ranges of window starts whose words also stand earlier: (doc, begin, how many more follow)."""
     words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     cell_bits = min(MAX_CELL_BITS, max(BLOCK_BITS, words.bit_length() + 1))
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, cell_bits))
+    bits = zstandard.compress(repeated_cells(docs, width, cell_bits).tobytes(), 3)
+    sketch = docs.sparkSession.sparkContext.broadcast(bits)
     suspects = docs.filter("doc is not null").mapInPandas(
         suspected_windows(width, cell_bits, sketch),
         "settled boolean, more long, doc long, begin long, first long, second int",
