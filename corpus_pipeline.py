@@ -46,7 +46,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix with the shard and slot of every row in a reproducible shuffle."""
-    return assign_shards(docs, ["doc_id", "source", "text"])
+    marked = docs.withColumn("_text", F.crc32("text"))
+    return assign_shards(marked, ["doc_id", "source", "_text"]).drop("_text")
 
 
 STAGES = [
