@@ -69,22 +69,17 @@ def students_per_department(ed: DataFrame) -> DataFrame:
 def course_enrolment_with_total(ed: DataFrame, department: str = "English") -> DataFrame:
     """Distinct students per course of ``department`` plus the department's distinct total.
 
-    A rollup over ``course_id`` gives both levels in one aggregation; the total counts distinct
-    students across the department, not the sum of the course counts.
+    The total counts distinct students across the department, not the sum of the course counts, and is
+    there (as 0) for a department without enrolments too.
     """
     rows = ed.filter(F.col("department_name") == F.lit(department))
-    out = rows.rollup("course_id").agg(
-        F.first("course_name").alias("course_name"),
-        F.count_distinct("student_id").alias("n_students"),
-        F.grouping("course_id").alias("_total"),
-    )
-    is_total = F.col("_total") == 1
-    return out.select(
-        "course_id",
-        F.when(~is_total, F.col("course_name")).alias("course_name"),
-        is_total.alias("is_total"),
-        "n_students",
+    students = F.count_distinct("student_id").alias("n_students")
+    courses = rows.groupBy("course_id").agg(F.first("course_name").alias("course_name"), students)
+    total = rows.agg(students).select(
+        F.lit(None).cast("bigint").alias("course_id"), F.lit(None).cast("string").alias("course_name"),
+        F.lit(True).alias("is_total"), "n_students",
     )
+    return courses.select("course_id", "course_name", F.lit(False).alias("is_total"), "n_students").unionByName(total)
 
 
 def class_size_bands(ed: DataFrame, department: str = "Science", threshold: int = 22) -> DataFrame:

@@ -1,30 +1,26 @@
 """Incremental weekly roll-ups: Structured Streaming jobs and a batch-by-batch upsert.
 
 Sale lines arrive late (up to months after the sale) and some are delivered twice, so the weekly
-tables are maintained by an idempotent merge rather than appended to:
+tables are derived from a log of merged lines:
 
-* ids already counted are kept in a table partitioned by week; a batch is de-duplicated against
-  the ids of the weeks it touches only (partition pruning), never against all history;
-* running aggregates are kept at a fine grain, partitioned by week, and a batch rewrites only the
-  week partitions it touches (dynamic partition overwrite);
-* merging is associative and commutative and replaying a batch changes nothing, so a restart
-  that repeats the last batch neither loses nor double counts it.
+* a batch is only ever appended, to one folder partitioned by week;
+* totals count lines distinct by id, so a replayed batch changes nothing and a restart that repeats
+  the last one neither loses nor double counts it.
 
-The streams keep their progress in the cluster's checkpoint folder, keyed by the input folder,
-so stopping and starting a stream resumes where it stopped.
+The streams keep their progress beside their output, keyed by the input folder, so a stream resumes
+where it stopped, also in a new application.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.calendar import week_of_year, year_week
-from quarry.session import checkpoint_root, cut_lineage, output_path
+from quarry.session import output_path
 from quarry.sources.tables import SCHEMAS, table_path
 
 SALES_GRAIN = ["yyyyww", "ww", "store_nbr", "item_nbr", "onpromotion"]
@@ -41,71 +37,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _read_weeks(spark: SparkSession, path: str, schema: T.StructType, weeks: Sequence[int]) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).filter(F.col("yyyyww").isin(list(weeks)))
-
-
-def _overwrite_weeks(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("yyyyww").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("yyyyww", T.IntegerType())])
-GRAIN_SCHEMA = T.StructType([
-    T.StructField("ww", T.IntegerType()), T.StructField("store_nbr", T.LongType()),
-    T.StructField("item_nbr", T.LongType()), T.StructField("onpromotion", T.BooleanType()),
-    T.StructField("sold", T.DoubleType()), T.StructField("returned", T.DoubleType()),
-    T.StructField("lines", T.LongType()), T.StructField("valued", T.LongType()),
+LINE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("ww", T.IntegerType()),
+    T.StructField("store_nbr", T.LongType()), T.StructField("item_nbr", T.LongType()),
+    T.StructField("onpromotion", T.BooleanType()), T.StructField("unit_sales", T.DoubleType()),
     T.StructField("yyyyww", T.IntegerType()),
 ])
 
 
 class WeeklySalesState:
-    """Week-partitioned state of the weekly sales merge under one folder."""
+    """The sale lines merged so far, in one folder partitioned by week.
+
+    Batches are only ever appended, and totals are derived from lines that are distinct by id. A merge
+    that stops half-way and is repeated therefore leaves copies but never counts them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.seen_path = f"{root}/seen_ids"
-        self.grain_path = f"{root}/grain"
+        self.lines_path = f"{root}/lines"
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge raw sale lines into the state; idempotent and order-independent."""
-        lines = batch.select("id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion").dropDuplicates(["id"])
-        lines = lines.withColumns({"ww": week_of_year("date"), "yyyyww": year_week("date")})
-        lines = cut_lineage(lines)
-        weeks = [r[0] for r in lines.select("yyyyww").distinct().collect()]
-        if not weeks:
-            return
-        seen = _read_weeks(self.spark, self.seen_path, SEEN_SCHEMA, weeks)
-        fresh = lines.join(seen, ["yyyyww", "id"], "left_anti")
+        """Add raw sale lines; repeats and the order of batches make no difference."""
+        lines = batch.withColumns({"ww": week_of_year("date"), "yyyyww": year_week("date")}).dropDuplicates(["id"])
+        lines = lines.select(*[f.name for f in LINE_SCHEMA.fields]).repartition("yyyyww")
+        lines.write.mode("append").partitionBy("yyyyww").parquet(self.lines_path)
+
+    def grain(self) -> DataFrame:
+        """Units sold and returned, lines and valued lines per week, store, item and promotion state."""
+        if not _exists(self.spark, self.lines_path):
+            lines = self.spark.createDataFrame([], LINE_SCHEMA)
+        else:
+            lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
         u = F.col("unit_sales")
-        partial = fresh.groupBy(*SALES_GRAIN).agg(
+        return lines.dropDuplicates(["id"]).groupBy(*SALES_GRAIN).agg(
             F.sum(F.when(u >= 0, u)).alias("sold"),
             F.sum(F.when(u < 0, u)).alias("returned"),
             F.count(F.lit(1)).alias("lines"),
             F.count(u).alias("valued"),
         )
-        old = _read_weeks(self.spark, self.grain_path, GRAIN_SCHEMA, weeks)
-        merged = old.select(*partial.columns).unionByName(partial).groupBy(*SALES_GRAIN).agg(
-            F.sum("sold").alias("sold"), F.sum("returned").alias("returned"),
-            F.sum("lines").alias("lines"), F.sum("valued").alias("valued"),
-        )
-        merged = cut_lineage(merged.select(*[f.name for f in GRAIN_SCHEMA.fields]))
-        new_seen = cut_lineage(seen.select("id", "yyyyww").unionByName(fresh.select("id", "yyyyww")).distinct())
-        _overwrite_weeks(merged, self.grain_path)
-        _overwrite_weeks(new_seen, self.seen_path)
-
-    def grain(self) -> DataFrame:
-        if not _exists(self.spark, self.grain_path):
-            return self.spark.createDataFrame([], GRAIN_SCHEMA)
-        return self.spark.read.schema(GRAIN_SCHEMA).parquet(self.grain_path)
 
 
 def weekly_sales_from_state(state: WeeklySalesState) -> DataFrame:
@@ -160,7 +129,7 @@ def weekly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = (
         _file_stream(spark, tables_dir, "daily_sales")
         .writeStream.foreachBatch(lambda batch, _epoch: state.merge(batch))
-        .option("checkpointLocation", f"{checkpoint_root(spark)}/streams/weekly_sales/{tag}")
+        .option("checkpointLocation", output_path(spark, "streams", "weekly_sales", tag, "_progress"))
         .trigger(availableNow=True)
         .start()
     )
@@ -184,7 +153,7 @@ def weekly_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = (
         weekly.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, _epoch: batch.write.mode("overwrite").parquet(out))
-        .option("checkpointLocation", f"{checkpoint_root(spark)}/streams/weekly_traffic/{tag}")
+        .option("checkpointLocation", output_path(spark, "streams", "weekly_traffic_progress", tag))
         .trigger(availableNow=True)
         .start()
     )
@@ -195,23 +164,24 @@ def weekly_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_sales_upsert(spark: SparkSession, tables_dir: str, days_per_merge: int = 92) -> DataFrame:
     """Apply daily load batches (sale lines grouped by the day of ``loaded_at``) in order.
 
-    Applied batch days are logged, so a rerun or a restart after a stop skips what is done and
-    repeats at most the interrupted step, which the idempotent merge absorbs. Because the merge is
-    associative, one merge step may carry ``days_per_merge`` consecutive batches.
+    Every applied day is logged with its number of rows, so a rerun or a restart after a stop skips what
+    is done, repeats at most the interrupted step, and takes up days that have received more rows since.
+    One step may carry ``days_per_merge`` consecutive days.
     """
     tag = _tag(tables_dir)
     root = output_path(spark, "upserts", "weekly_sales", tag)
     state = WeeklySalesState(spark, root)
-    log_path = f"{root}/applied_days"
+    log_path = f"{root}/applied_batches"
     sales = spark.read.schema(SCHEMAS["daily_sales"]).parquet(table_path(tables_dir, "daily_sales"))
-    sales = sales.withColumn("_load_day", F.to_date("loaded_at"))
-    days = [r[0] for r in sales.select("_load_day").distinct().orderBy("_load_day").collect()]
+    days = sales.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count("*").alias("n")).orderBy("day").collect()
     applied = set()
     if _exists(spark, log_path):
-        applied = {r[0] for r in spark.read.parquet(log_path).collect()}
-    todo = [d for d in days if d not in applied]
+        applied = {(r.day, r.n) for r in spark.read.schema("day date, n long").parquet(log_path).collect()}
+    todo = [d for d in days if (d.day, d.n) not in applied]
     for i in range(0, len(todo), max(1, days_per_merge)):
         step = todo[i:i + days_per_merge]
-        state.merge(sales.filter(F.col("_load_day").isin(step)).drop("_load_day"))
-        spark.createDataFrame([(d,) for d in step], "day date").write.mode("append").parquet(log_path)
+        first, last = step[0].day, step[-1].day
+        loaded = F.col("loaded_at")
+        state.merge(sales.filter((loaded >= F.lit(first)) & (loaded < F.date_add(F.lit(last), 1))))
+        spark.createDataFrame([tuple(d) for d in step], "day date, n long").write.mode("append").parquet(log_path)
     return weekly_sales_from_state(state)

@@ -107,3 +107,10 @@ def test_trailing_break_does_not_open_a_line(spark):
     df = spark.createDataFrame([(1, "a\n\nb\n"), (2, "x\n\n")], "id bigint, t string")
     got = [(r.id, r.line_no, r.line) for r in X.split_lines(df, "id", "t").orderBy("id", "line_no").collect()]
     assert got == [(1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 1, "x"), (2, 2, "")]
+
+
+def test_department_without_enrolments_has_a_total_row(spark):
+    from quarry.operators.college import course_enrolment_with_total
+
+    enrolled = spark.createDataFrame([("Arts", 1, "Painting", 7)], "department_name string, course_id long, course_name string, student_id long")
+    assert [tuple(r) for r in course_enrolment_with_total(enrolled, "Music").collect()] == [(None, None, True, 0)]

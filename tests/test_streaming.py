@@ -49,7 +49,7 @@ def test_upsert_equals_whole_table_grouping_and_is_idempotent(spark, odd_dir):
     assert _rows(first.select(*expected.columns).withColumn("weekly_sales", F.round("weekly_sales", 6)).withColumn("weekly_returns", F.round("weekly_returns", 6))) == \
         _rows(expected.withColumn("weekly_sales", F.round("weekly_sales", 6)).withColumn("weekly_returns", F.round("weekly_returns", 6)))
     before = first.count()
-    state = W.WeeklySalesState(spark, first.inputFiles()[0].split("/grain/")[0])
+    state = W.WeeklySalesState(spark, first.inputFiles()[0].split("/lines/")[0])
     # Replaying lines that were already merged must change nothing.
     state.merge(Tables(spark, odd_dir).daily_sales.limit(500))
     assert W.weekly_sales_from_state(state).count() == before
@@ -88,3 +88,17 @@ def test_sales_stream_resumes_over_new_files(spark, odd_dir, tmp_path):
         (r.yyyyww, r.store_nbr): r.lines for r in expected.collect()}
     assert len(first) < len({(r.yyyyww, r.store_nbr) for r in expected.collect()})
     assert table_path(str(folder), "daily_sales").endswith("daily_sales.parquet")
+
+
+def test_merge_repeated_after_a_stop_counts_once(spark, tmp_path):
+    """A merge that stopped half-way has written part of its lines; the replay must not add to them."""
+    import datetime
+
+    schema = "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean"
+    day = datetime.date(2016, 5, 4)
+    lines = spark.createDataFrame([(i, day, 1, 2, 10.0, None) for i in range(4)], schema)
+    state = W.WeeklySalesState(spark, str(tmp_path))
+    state.merge(lines.filter("id < 2"))
+    state.merge(lines)
+    resumed = W.WeeklySalesState(spark, str(tmp_path))
+    assert [(r.sold, r.lines) for r in resumed.grain().collect()] == [(40.0, 4)]
