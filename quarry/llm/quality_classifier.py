@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.corpus import materialise, read_corpus_table
 
-# The classifiers are fitted on at most so many labelled and unlabelled documents, chosen by a hash of the id.
+# The classifiers are fitted on about so many labelled and unlabelled documents at most, chosen by a hash of the id.
 LABELLED, UNLABELLED = 15_000, 15_000
+# Every step of a fit reads this sample once, so it is held by few tasks however many the corpus has.
+FIT_TASKS = 6
 ROUNDS = 3
 SURE = 0.95
 TOKEN = r"\p{L}+|[^\p{L}\s]+"
@@ -61,15 +63,15 @@ def evidence(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> Dat
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded sample with features: (id, label, part, ...); label is null where none is known.
 
-    Of the labelled rows, part 0 is kept for calibration.
+    Of the labelled rows, part 0 is kept for calibration. An id with labels of both kinds counts as bad.
     """
     ids = docs.select("id").filter("id is not null").distinct()
-    order = [F.xxhash64("id"), F.col("id")]
-    known = ids.join(labels.filter("label is not null").dropDuplicates(["id"]), "id").orderBy(*order).limit(LABELLED)
-    unknown = ids.join(labels, "id", "left_anti").orderBy(*order).limit(UNLABELLED)
-    chosen = materialise(known.unionByName(unknown.withColumn("label", F.lit(None).cast("double"))))
+    ids = materialise(ids.join(labels.groupBy("id").agg(F.min("label").alias("label")), "id", "left"))
+    known, every = ids.agg(F.count("label"), F.count("*")).first()
+    share = F.when(F.col("label").isNotNull(), LABELLED / max(known, 1)).otherwise(UNLABELLED / max(every - known, 1))
+    chosen = ids.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < share)
     rows = docs.join(F.broadcast(chosen), "id").withColumn("part", F.pmod(F.hash("id"), F.lit(5)))
-    return materialise(with_features(rows))
+    return materialise(with_features(rows)).coalesce(FIT_TASKS)
 
 
 def fit(view: str, rows: DataFrame) -> LogisticRegressionModel:
@@ -97,7 +99,7 @@ def co_train(rows: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> dict[
 
 def calibrate(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> tuple[float, dict[str, tuple[float, float]]]:
     """The prior log-odds of a good document, and per view the line that turns its odds into true ones."""
-    seen = materialise(evidence(rows, models).select("label", *[f"{view}_odds" for view in VIEWS]))
+    seen = materialise(evidence(rows, models).select("label", *[f"{view}_odds" for view in VIEWS])).coalesce(FIT_TASKS)
     good, number = seen.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
     if not 0 < good < number:
         return 0.0, {view: (1.0, 0.0) for view in VIEWS}
