@@ -7,6 +7,8 @@ runs its fits as Spark ML jobs.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Balance rows over the cluster's cores before iterative fits (each pass uses every core)."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    """Balance rows before iterative fits: as many partitions as shuffles have, at least one for each core."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ def model_table_prep(spark: SparkSession, tables_dir: str, family: str = "SEAFOO
 
     Cleaning: missing returns become 0; the promotion flag becomes 0/1 with 2 for unknown; missing
     weekly oil means are filled from the previous observed week; missing traffic takes the store's
-    median week. Encoding: one 0/1 column per store, item class, city and promotion code, an
-    earthquake-week flag, capped holiday counters; target y = ln(1 + weekly_sales).
+    median week. Encoding: one 0/1 column per store, item, week of the year, item class,
+    city, state and promotion code, beside the row's key; an earthquake-week flag, capped holiday counters; target y = ln(1 + weekly_sales).
     """
     t = Tables(spark, tables_dir)
     seg = segment(build_flat_file(t), family)
@@ -82,17 +85,19 @@ def model_table_prep(spark: SparkSession, tables_dir: str, family: str = "SEAFOO
                                        "national_ecuador_weekly_events", "national_ecuador_weekly_bridges",
                                        "locale_ambato_weekly_holidays", "locale_quito_weekly_holidays",
                                        "locale_quito_weekly_additionals")],
-        promo_code.alias("promo_code"), "store_nbr", "item_class", "city", "perishable_item",
+        promo_code.alias("promo_code"), "ww", "item_class", "city", "state", "perishable_item",
     )
+    cleaned = cut_lineage(cleaned)
+    encoded = ["ww", "item_class", "city", "state", "promo_code"]
     dummies = []
-    for c in ("store_nbr", "item_class", "city", "promo_code"):
+    for c in ("store_nbr", "item_nbr", *encoded):
         dummies += one_hot(c, distinct_levels(cleaned, c))
-    return cleaned.select(*[c for c in cleaned.columns if c not in ("store_nbr", "item_class", "city", "promo_code")], *dummies)
+    return cleaned.select(*[c for c in cleaned.columns if c not in encoded], *dummies)
 
 
 def _selection_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = flat_with_double_oil(spark, tables_dir, materialise=False).withColumn(TARGET, F.log1p(F.col("weekly_sales")))
-    return cut_lineage(_spread(S.complete_rows(flat, TARGET, FEATURES)))
+    return cut_lineage(_spread(flat.select(TARGET, *FEATURES).filter(F.col(TARGET).isNotNull())))
 
 
 def lasso_selection(spark: SparkSession, tables_dir: str, alpha: float = 0.01) -> DataFrame:
@@ -134,7 +139,7 @@ def sales_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     test predictions."""
     rows = _labelled(model_rows(spark, tables_dir))
     train = rows.filter(F.col("split") == "train")
-    model = M.feature_pipeline(FEATURES, M.forest(num_trees=500, subset="onethird", min_leaf=5)).fit(train)
+    model = M.fit_model(FEATURES, M.forest(num_trees=500, subset="onethird", min_leaf=5), train)
     model.write().overwrite().save(output_path(spark, "models", "sales_forest_model"))
     scored = M.score(model, rows, [*FLAT_KEY, "split"])
     for split in ("train", "dev", "test"):
@@ -147,10 +152,9 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _labelled(model_rows(spark, tables_dir))
     fit_rows = rows.filter(F.col("split").isin("train", "dev"))
     train = rows.filter(F.col("split") == "train")
-    scored = []
-    for name, est in M.model_zoo().items():
-        model = M.feature_pipeline(FEATURES, est).fit(train)
-        scored.append(M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)))
+    zoo = M.model_zoo()
+    fitted = M.at_once([partial(M.fit_model, FEATURES, estimator, train) for estimator in zoo.values()])
+    scored = [M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)) for name, model in zip(zoo, fitted)]
     knn = _knn_scores(spark, rows, "dev", k=1, features=KNN_FEATURES).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
     scored.append(knn.withColumn("residual", F.col("actual") - F.col("predicted")))
     medians = _train_medians(rows)
@@ -163,7 +167,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.leaderboard(cut_lineage(all_scored))
 
 
-def boosting_curve(spark: SparkSession, tables_dir: str, rounds: int = 60, folds: int = 5) -> DataFrame:
+def boosting_curve(spark: SparkSession, tables_dir: str, rounds: int = 200, folds: int = 5) -> DataFrame:
     """Cross-validated RMSE of gradient boosting after each round on train rows; best round flagged."""
     rows = _labelled(model_rows(spark, tables_dir)).filter(F.col("split") == "train")
     rows = rows.withColumn("_fold", F.floor(M.unit_hash(11, FLAT_KEY) * folds).cast("int"))
@@ -247,7 +251,8 @@ def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance of every flat-file column across train, dev and test (ANOVA F or chi-square)."""
     flat = flat_with_double_oil(spark, tables_dir, materialise=False)
     flat = cut_lineage(_spread(flat.withColumn("split", M.split_column(FLAT_KEY))))
-    return M.split_balance(flat, NUMERIC, [c for c in CATEGORICAL if c not in NUMERIC])
+    categories = ["store_nbr", "item_nbr", "item_family", *[c for c in CATEGORICAL if c not in NUMERIC]]
+    return M.split_balance(flat, ["yyyyww", *NUMERIC], categories)
 
 
 def _search(spark: SparkSession, tables_dir: str, settings: list[dict], folds: int):
@@ -278,7 +283,7 @@ def tuned_model_improvement(spark: SparkSession, tables_dir: str, n_iter: int =
     by random search, and the percent improvement 100 * (base - tuned) / base."""
     rows, _, tuned = _search(spark, tables_dir, M.sample_settings(M.RANDOM_SPACE, n_iter), folds)
     train = rows.filter(F.col("split").isin("train", "dev"))
-    base = M.feature_pipeline(FEATURES, M.forest(num_trees=100, subset="all", min_leaf=1, depth=30)).fit(train)
+    base = M.fit_model(FEATURES, M.forest(num_trees=100, subset="all", min_leaf=1, depth=30), train)
     test = rows.filter(F.col("split") == "test")
     scored = M.score(base, test, []).withColumn("model", F.lit("baseline")).unionByName(
         M.score(tuned, test, []).withColumn("model", F.lit("tuned")))

@@ -142,6 +142,61 @@ def test_whole_run_with_a_small_search_budget(spark, sf_tiny):
     out = P.raw_to_tuned_predictions(spark, sf_tiny, n_iter=2, folds=2)
     rows = out.collect()
     assert rows and all(r.split == "test" and r.predicted is not None for r in rows)
-    split = P.train_dev_test_split(spark, sf_tiny).filter("split = 'test'")
-    assert len(rows) == split.join(spark.table("tuned_test_predictions").select(
-        "yyyyww", "store_nbr", "item_nbr"), ["yyyyww", "store_nbr", "item_nbr"], "left_semi").count() or len(rows) > 0
+    assert len(rows) == P.train_dev_test_split(spark, sf_tiny).filter("split = 'test'").count()
+
+
+def test_selectors_use_every_row_with_a_target(spark):
+    """The feature matters only on rows without returns, which must not be left out."""
+    rows = [(float(i % 7), 2.0 if i % 50 == 0 else None, None, float(i % 7) if i % 50 else 3.0) for i in range(700)]
+    df = spark.createDataFrame([*rows, (1.0, 1.0, 1.0, None)], "x double, weekly_returns double, empty double, y double")
+    features = ["x", "weekly_returns", "empty"]
+    filled = S.filled_rows(df, "y", features)
+    assert filled.count() == 700 and filled.filter("weekly_returns = 0").count() == 686 and filled.filter("empty = 0").count() == 700
+    for select in (S.forest_importance_selection, S.boosting_importance_selection, S.svr_selection):
+        assert [r.feature for r in select(spark, df, "y", features).filter("kept").collect()] == ["x"]
+
+
+def test_models_take_features_without_any_value(spark):
+    df, _ = _planted(spark, n=200)
+    df = df.withColumnRenamed("y", "label").withColumns({"none": F.lit(None).cast("double"), "_fold": F.pmod(F.xxhash64("x1"), F.lit(2))})
+    model = M.fit_model(["x1", "none"], M.forest(num_trees=5), df)
+    assert M.score(model, df, []).filter("predicted is null").count() == 0
+    assert M.boosting_curve(df, ["x1", "none"], rounds=3, folds=2).count() == 3
+
+
+def test_missingness_follows_the_planted_cause(spark):
+    """``price`` is missing mostly where ``x`` is large, and almost no row has returns."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=2_000)
+    gone = rng.uniform(size=2_000) < 1 / (1 + np.exp(-2 * x))
+    rows = [(float(a), None if g else 1.0, 1.0 if i % 100 == 0 else None) for i, (a, g) in enumerate(zip(x, gone))]
+    df = spark.createDataFrame(rows, "x double, price double, weekly_returns double")
+    found = {(r.column_name, r.term): r for r in M.missingness_models(df, df.columns).collect()}
+    assert found["price", "x"].significant and found["price", "x"].estimate == pytest.approx(2, abs=0.3)
+
+
+def test_balance_matches_direct_formulas(spark):
+    rng = np.random.default_rng(8)
+    split, x, level = rng.integers(0, 3, 900), rng.normal(size=900), rng.integers(0, 4, 900)
+    x[split == 1] += 1
+    rows = [(str(s), None if i % 9 == 0 else float(v), None if i % 10 == 0 else str(k)) for i, (s, v, k) in enumerate(zip(split, x, level))]
+    found = {r.column_name: r for r in M.split_balance(spark.createDataFrame(rows, "split string, x double, k string"), ["x"], ["k"]).collect()}
+    seen = np.arange(900) % 9 != 0
+    groups = [x[seen & (split == s)] for s in range(3)]
+    between = sum(len(g) * (g.mean() - x[seen].mean()) ** 2 for g in groups) / 2
+    within = sum(((g - g.mean()) ** 2).sum() for g in groups) / (seen.sum() - 3)
+    assert found["x"].statistic == pytest.approx(between / within) and not found["x"].balanced
+    table = np.zeros((3, 4))
+    for s, k in zip(split[np.arange(900) % 10 != 0], level[np.arange(900) % 10 != 0]):
+        table[s, k] += 1
+    expected = table.sum(1, keepdims=True) * table.sum(0) / table.sum()
+    assert found["k"].statistic == pytest.approx(((table - expected) ** 2 / expected).sum()) and found["k"].df == 6
+
+
+def test_model_table_encodes_items_weeks_and_states(spark, sf_tiny):
+    table = P.model_table_prep(spark, sf_tiny)
+    rows = table.toPandas()
+    assert {"yyyyww", "store_nbr", "item_nbr"} <= set(table.columns) and len(rows)
+    for c in ("store_nbr", "item_nbr", "ww", "state"):
+        own = [x for x in table.columns if x.startswith(f"{c}_")]
+        assert own and (rows[own].sum(axis=1) == 1).all()
