@@ -158,7 +158,7 @@ def repeated_ranges(docs: DataFrame, width: int) -> DataFrame:
     """Ranges of window starts whose words also stand earlier: (doc, begin, how many more follow)."""
     words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     cell_bits = min(MAX_CELL_BITS, max(BLOCK_BITS, words.bit_length() + 1))
-    bits = zstandard.compress(repeated_cells(docs, width, cell_bits).tobytes(), 3)
+    bits = zstandard.compress(repeated_cells(docs, width, cell_bits), 3)
     sketch = docs.sparkSession.sparkContext.broadcast(bits)
     suspects = docs.filter("doc is not null").mapInPandas(
         suspected_windows(width, cell_bits, sketch),
