@@ -3,8 +3,9 @@
 Every source has a target number of words. Blocks of equal size are seats, sources are parties: the
 highest quotients of target and 1, 3, 5, ... win the next block, which gives integer quotas near the
 targets. A source's documents are spread over shards by a seeded hash, and its quota is apportioned
-to these in the same way by their words. In a shard, blocks are taken from the front of the seeded
-order of its documents, so all but one document per shard are taken whole, or not at all, or twice.
+to these in the same way by their words, within the limit of copies. In a shard, words are taken from
+the front of the seeded order of its documents, so all but one document per shard are taken whole, or
+not at all, or twice.
 """
 
 from __future__ import annotations
@@ -25,22 +26,42 @@ SHARD_DOCUMENTS = 50_000
 SEED = 42
 
 
-def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
-    """Seats of each party by highest quotients votes / (2k + 1); ties go to the earlier party."""
+def sainte_lague(votes: np.ndarray, seats: int, room: np.ndarray | None = None) -> np.ndarray:
+    """Seats of each party by highest quotients votes / (2k + 1); ties go to the earlier party.
+
+    No party gets more seats than its ``room``; seats without room stay free.
+    """
     votes = np.asarray(votes, dtype=float)
+    room = np.full(len(votes), seats) if room is None else room
     if seats <= 0 or votes.sum() <= 0:
         return np.zeros(len(votes), dtype=np.int64)
     # With a divisor that is a little too large, rounding gives all seats but a few.
     won = np.maximum(0, np.floor(votes / votes.sum() * seats - 0.5)).astype(np.int64)
-    quotients = [(-votes[i] / (2 * won[i] + 1), i) for i in range(len(votes))]
+    won = np.minimum(won, room)
+    quotients = [(-votes[i] / (2 * won[i] + 1), i) for i in range(len(votes)) if won[i] < room[i]]
     heapq.heapify(quotients)
     for _ in range(seats - int(won.sum())):
-        party = quotients[0][1]
+        if not quotients:
+            break
+        party = heapq.heappop(quotients)[1]
         won[party] += 1
-        heapq.heapreplace(quotients, (-votes[party] / (2 * won[party] + 1), party))
+        if won[party] < room[party]:
+            heapq.heappush(quotients, (-votes[party] / (2 * won[party] + 1), party))
     return won
 
 
+def shard_words(words: np.ndarray, quota: int, most: float, block: int) -> np.ndarray:
+    """How many words each shard gives to a source's ``quota`` of blocks, none above ``most`` times its own.
+
+    Blocks that no shard has room for are made up of smaller parts, so that the quota is met.
+    """
+    limit = np.floor(most * words).astype(np.int64)
+    blocks = sainte_lague(words, quota, limit // block)
+    room = limit - blocks * block
+    left = (quota - blocks.sum()) * block
+    return blocks * block + np.clip(left - (np.cumsum(room) - room), 0, room)
+
+
 def capped_shares(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> np.ndarray:
     """Shares of ``total`` by weight, none above ``most`` times its size; what is cut is shared again."""
     caps, weights = most * np.asarray(sizes, dtype=float), np.asarray(weights, dtype=float)
@@ -94,14 +115,13 @@ def mix_sources(
     def apportion(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("shard", ignore_index=True)
         return cells[["source", "shard", "words"]].assign(
-            blocks=sainte_lague(cells["words"].to_numpy(), int(cells["quota"].iloc[0])))
+            wanted=shard_words(cells["words"].to_numpy(), int(cells["quota"].iloc[0]), most, block))
 
     cells = rows.groupBy("source", "shard").agg(F.sum("size").alias("words"))
     cells = cells.join(table, cells["source"].eqNullSafe(table["source"])).select(cells["source"], "shard", "words", "quota")
-    cells = cells.groupBy("source").applyInPandas(apportion, "source string, shard long, words long, blocks long")
+    cells = cells.groupBy("source").applyInPandas(apportion, "source string, shard long, words long, wanted long")
     cells = cells.join(table, cells["source"].eqNullSafe(table["source"])).select(
-        cells["source"].alias("cell_source"), F.col("shard").alias("cell_shard"), "words", "source_size", "target",
-        (F.col("blocks") * block).alias("wanted"),
+        cells["source"].alias("cell_source"), F.col("shard").alias("cell_shard"), "words", "source_size", "target", "wanted",
     )
     order = Window.partitionBy("source", "shard").orderBy("place", "id", "size", "tie")
     placed = rows.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -35,6 +35,16 @@ def test_mix_comes_near_its_targets(spark, odd_dir):
     assert (rows["taken"] <= 2 * rows["size"]).all()
 
 
+def test_no_shard_gives_more_than_its_copies(spark, monkeypatch):
+    """A small source at its limit of two copies, over several shards, one document each at times."""
+    monkeypatch.setattr("quarry.llm.mixing.SHARD_DOCUMENTS", 50)
+    rows = [(i, "a" if i % 10 == 0 else "b", 3 + i % 7, 0) for i in range(1000)]
+    mix = mix_sources(spark.createDataFrame(rows, "id long, source string, size long, tie long")).toPandas()
+    assert (mix["taken"] <= 2 * mix["size"]).all()
+    taken = mix.groupby(mix["id"] % 10 == 0).agg({"taken": "sum", "target": "first"})
+    assert (taken["taken"] - taken["target"]).abs().max() <= 16
+
+
 def test_mixed_documents_hold_what_is_taken(spark):
     rows = [(i, None if i == 3 else f"w{i}\n" * (i + 1), "en", None if i % 3 else "a", 1) for i in range(40)] + [(5, "again", "en", "b", 1)]
     docs = spark.createDataFrame(rows, DOCUMENT)
