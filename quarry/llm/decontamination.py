@@ -3,8 +3,8 @@
 Texts become templates: every number, unit and capitalised word is replaced by a placeholder of its
 type. Windows of template words are hashed and joined with those of the benchmark, so a question
 that only had its values changed still meets its original. Such a match counts only if the values
-are changed consistently: equal values stand where the benchmark has equal ones, and different
-values where it has different ones.
+are changed consistently: equal values stand where the benchmark has equal ones. Different values of
+the benchmark may become equal by chance.
 """
 
 from __future__ import annotations
@@ -150,9 +150,7 @@ def benchmark_matches(
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "item_slots")))).alias("pairs"),
         F.countDistinct("begin").alias("windows"), F.max(F.expr("slots = item_slots")).alias("verbatim"),
     )
-    changes = F.size("pairs")
-    consistent = (changes == F.size(F.array_distinct("pairs.slots"))) & (
-        changes == F.size(F.array_distinct("pairs.item_slots")))
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
     return (
         matches.filter(consistent | F.col("verbatim"))
         .groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col))

@@ -84,6 +84,14 @@ def test_benchmark_questions_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found.collect()) == [(1, 7, False), (5, 7, True)]
 
 
+def test_changed_values_may_coincide(spark):
+    """The questions are made up for the test."""
+    item = "Tom has 3 apples and then he buys 2 apples so how many apples does he have"
+    variant = "Tom has 4 apples and then he buys 4 apples so how many apples does he have"
+    frames = [spark.createDataFrame([(1, text)], f"{name} long, text string") for name, text in (("doc_id", variant), ("item_id", item))]
+    assert [r.verbatim for r in benchmark_matches(*frames).collect()] == [False]
+
+
 def test_quality_needs_labels_of_both_kinds(spark):
     docs = spark.createDataFrame([(i, "fine words here" if i % 3 else "%%% $$$ &&&", None, None) for i in range(90)],
                                  "id long, text string, source string, lang string")
