@@ -1,8 +1,9 @@
 """Benchmark questions in a corpus, also with other numbers, names and units.
 
-Texts become templates: every number, unit and capitalised word is replaced by a placeholder of its
-type. Windows of template words are hashed and joined with those of the benchmark, so a question
-that only had its values changed still meets its original. Such a match counts only if the values
+Windows of words are hashed and joined with those of the benchmark, in two forms. Plain words, without
+case and outer punctuation, find a question's own text, however short it is. In templates every number,
+unit and capitalised word is replaced by a placeholder of its type, so a question that only had its
+values changed still meets its original. Such a match counts only if the values
 are changed consistently: equal values stand where the benchmark has equal ones. Different values of
 the benchmark may become equal by chance.
 """
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import materialise, read_corpus_table
 from quarry.llm.words import WordHashes, Windows, grouped_texts
 
-# Words in a window, and how many of them must be ordinary words for a match to mean something.
-# A benchmark item with fewer words is one window of its own length, down to SHORTEST.
-WIDTH, SHORTEST, ORDINARY = 13, 8, 7
+# Words in a window; a benchmark item with fewer words is one window of its own length. Where values are
+# changed, so many words must be ordinary ones for a match to mean something.
+WIDTH, ORDINARY = 13, 7
 # The filter of benchmark windows that every task holds: so many cells (a power of two), one bit each.
 FILTER_BITS = 26
 
@@ -35,7 +36,8 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram g
 ounces pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour
 hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees
 meter meters metre metres kilometer kilometers kilometre kilometres mph kmh watt watts volt volts""".split()
-PLACEHOLDERS = {"number": 1, "unit": 2, "name": 3}
+PLACEHOLDERS = {None: 0, "number": 1, "unit": 2, "name": 3}
+TYPE_BITS = 3
 
 
 def placeholder(word: str) -> str | None:
@@ -47,53 +49,68 @@ def placeholder(word: str) -> str | None:
     return "name" if word[:1].isupper() else None
 
 
-def template_hash(word: bytes) -> int:
-    """The hash of a word in a template: small numbers for placeholders, else that of the bare word."""
+def bare(word: bytes) -> str:
     text = word.decode()
-    bare = EDGES.sub("", text) or text
-    kind = placeholder(bare)
-    return PLACEHOLDERS[kind] if kind else xxhash.xxh64_intdigest(bare.encode()) | 1 << 63
+    return EDGES.sub("", text) or text
 
 
-def value(word: bytes) -> str:
-    text = word.decode()
-    return (EDGES.sub("", text) or text).lower()
-
-
-def template_windows(windows: Windows, texts: list[list[bytes]], chosen=None) -> pd.DataFrame:
-    """Windows with enough ordinary words: (text, begin, first, second, slots); ``chosen`` filters by hash."""
-    first, second, text, begin = windows.of(texts)
-    if chosen is not None:
-        near = chosen(first)
-        first, second, text, begin = first[near], second[near], text[near], begin[near]
-    slots, keep = [], np.zeros(len(first), dtype=bool)
-    for i, (t, b) in enumerate(zip(text.tolist(), begin.tolist())):
-        words = texts[t][b : b + windows.width]
-        values = [value(w) for w in words if windows.hashes[w] < 1 << 63]
-        keep[i] = len(words) - len(values) >= min(ORDINARY, windows.width - 1)
-        if keep[i]:
-            slots.append(values)
-    return pd.DataFrame({
-        "text": text[keep], "begin": begin[keep], "first": first[keep].view(np.int64),
-        "second": second[keep].view(np.int64), "slots": pd.Series(slots, dtype=object),
-    })
+def word_code(word: bytes) -> int:
+    """A hash of the bare word without case, whose lowest two bits are the type of value that it is, if any."""
+    text = bare(word)
+    return xxhash.xxh64_intdigest(text.casefold().encode()) & ~TYPE_BITS | PLACEHOLDERS[placeholder(text)]
+
+
+def plain(codes: np.ndarray) -> np.ndarray:
+    return codes | np.uint64(TYPE_BITS)
+
+
+def template(codes: np.ndarray) -> np.ndarray:
+    """Small numbers for placeholders, else the codes of the words."""
+    types = codes & np.uint64(TYPE_BITS)
+    return np.where(types > 0, types, codes)
+
+
+def searched_windows(
+    windows: Windows, texts: list[list[bytes]], codes: np.ndarray, lengths: np.ndarray, chosen=None
+) -> Iterator[pd.DataFrame]:
+    """Windows as (text, begin, first, second, slots), first of plain words, then of templates.
+
+    ``slots`` are the values in a template; plain windows have none. Templates without values, or with
+    too few ordinary words, are left out. ``chosen`` filters by hash.
+    """
+    for form in (plain, template):
+        first, second, text, begin = windows.of_hashes(form(codes), lengths)
+        if chosen is not None:
+            near = chosen(first)
+            first, second, text, begin = first[near], second[near], text[near], begin[near]
+        slots, keep = [[]] * len(first), np.ones(len(first), dtype=bool)
+        if form is template:
+            for i, (t, b) in enumerate(zip(text.tolist(), begin.tolist())):
+                words = texts[t][b : b + windows.width]
+                slots[i] = [bare(w).casefold() for w in words if windows.hashes[w] & TYPE_BITS]
+                keep[i] = 0 < len(slots[i]) <= len(words) - ORDINARY
+        yield pd.DataFrame({
+            "text": text, "begin": begin, "first": first.view(np.int64), "second": second.view(np.int64),
+            "slots": pd.Series(slots, dtype=object),
+        })[keep]
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
     """(item, width, item_begin, first, second, item_slots) for every window of the items (item, text)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes(template_hash)
-        every = {width: Windows(width, hashes) for width in range(SHORTEST, WIDTH + 1)}
+        hashes = WordHashes(word_code)
+        every = {width: Windows(width, hashes) for width in range(1, WIDTH + 1)}
         for rows, texts in grouped_texts(batches):
             widths = np.array([min(len(words), WIDTH) for words in texts])
-            for width in np.unique(widths[widths >= SHORTEST]):
+            for width in np.unique(widths[widths > 0]):
                 own = np.flatnonzero(widths == width)
-                found = template_windows(every[width], [texts[i] for i in own])
-                item = rows["item"].to_numpy()[own[found["text"].to_numpy(dtype=np.int64)]]
-                found = found.assign(item=item, width=int(width))
-                found = found.rename(columns={"slots": "item_slots", "begin": "item_begin"})
-                yield found[["item", "width", "item_begin", "first", "second", "item_slots"]]
+                of_width = [texts[i] for i in own]
+                for found in searched_windows(every[width], of_width, *hashes.of_texts(of_width)):
+                    item = rows["item"].to_numpy()[own[found["text"].to_numpy(dtype=np.int64)]]
+                    found = found.assign(item=item, width=int(width))
+                    found = found.rename(columns={"slots": "item_slots", "begin": "item_begin"})
+                    yield found[["item", "width", "item_begin", "first", "second", "item_slots"]]
 
     kind = items.schema["item"].dataType.simpleString()
     return items.mapInPandas(cut, f"item {kind}, width int, item_begin long, first long, second long, item_slots array<string>")
@@ -116,9 +133,10 @@ def benchmark_matches(
     """Documents that hold a benchmark item or a variant of it: (id, item, windows, verbatim).
 
     ``windows`` counts the windows in which the document matches the item, and ``verbatim`` tells if
-    the values are the item's own in one of them; otherwise the values must be consistent over all
-    windows of the place. Null and short texts match nothing, repeated rows
-    count once, and items of fewer than eight words are not looked for. Other columns are not read.
+    the words are the item's own in one of them, in any case; otherwise the values must be consistent
+    over all windows of the place. An item of fewer than 13 words must stand in the document as a whole,
+    even if it is a single word; with other values it is found from eight words on. Null and empty
+    texts match nothing, and repeated rows count once. Other columns are not read.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text"))
     windows = materialise(benchmark_windows(items).distinct())
@@ -126,7 +144,7 @@ def benchmark_matches(
     shared = docs.sparkSession.sparkContext.broadcast(window_filter(windows))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, hashes = shared.value, WordHashes(template_hash)
+        bits, hashes = shared.value, WordHashes(word_code)
         every = [Windows(width, hashes) for width in widths]
 
         def chosen(first: np.ndarray) -> np.ndarray:
@@ -134,10 +152,11 @@ def benchmark_matches(
             return (bits[cells >> np.uint64(3)] >> (~cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
         for rows, texts in grouped_texts(batches):
+            codes, lengths = hashes.of_texts(texts)
             for of_width in every:
-                found = template_windows(of_width, texts, chosen)
-                doc = rows["doc"].to_numpy()[found["text"].to_numpy(dtype=np.int64)]
-                yield found.assign(doc=doc, width=of_width.width)[["doc", "width", "begin", "first", "second", "slots"]]
+                for found in searched_windows(of_width, texts, codes, lengths, chosen):
+                    doc = rows["doc"].to_numpy()[found["text"].to_numpy(dtype=np.int64)]
+                    yield found.assign(doc=doc, width=of_width.width)[["doc", "width", "begin", "first", "second", "slots"]]
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()

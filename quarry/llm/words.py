@@ -33,6 +33,10 @@ class WordHashes(dict):
     def array(self, words: Sequence[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
+    def of_texts(self, texts: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words of the texts in one array, and how many words each text has."""
+        return np.concatenate([self.array(words) for words in texts]), np.array([len(words) for words in texts])
+
 
 class RollingHash:
     """Polynomial hashes, modulo 2**64, of all windows of ``width`` words."""
@@ -84,9 +88,11 @@ class Windows:
 
     def of(self, texts: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(first hash, second hash, text number, word position) of every window within one text."""
-        lengths = np.array([len(words) for words in texts])
-        every = np.concatenate([self.hashes.array(words) for words in texts])
-        text = np.repeat(np.arange(len(texts)), lengths)
+        return self.of_hashes(*self.hashes.of_texts(texts))
+
+    def of_hashes(self, every: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The same for texts given by the hashes of all their words and by their lengths."""
+        text = np.repeat(np.arange(len(lengths)), lengths)
         start = np.arange(len(every)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         inside = np.flatnonzero(start + self.width <= lengths[text]) if len(every) else np.empty(0, np.int64)
         if not len(inside):

@@ -92,6 +92,19 @@ def test_changed_values_may_coincide(spark):
     assert [r.verbatim for r in benchmark_matches(*frames).collect()] == [False]
 
 
+def test_benchmark_text_is_found_whatever_its_words(spark):
+    """Short, full of values, and in other case; the questions are made up for the test."""
+    items = [
+        "What is the capital of Peru?",
+        "Add 3 4 5 6 7 8 9 10 11 12 13 and 14 now",
+        "Which river flows from Lake Tana through the old towns of Sudan to Egypt",
+        None, "",
+    ]
+    docs = [f"so {items[0]} he asked", f"please {items[1]} if you can", f"quiz: {items[2].lower()} or not", "what is the capital of Chile", None]
+    frames = [spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string") for name, texts in (("doc_id", docs), ("item_id", items))]
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in benchmark_matches(*frames).collect()) == [(i, i, True) for i in range(3)]
+
+
 def test_quality_needs_labels_of_both_kinds(spark):
     docs = spark.createDataFrame([(i, "fine words here" if i % 3 else "%%% $$$ &&&", None, None) for i in range(90)],
                                  "id long, text string, source string, lang string")
