@@ -155,7 +155,9 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     zoo = M.model_zoo()
     fitted = M.at_once([partial(M.fit_model, FEATURES, estimator, train) for estimator in zoo.values()])
     scored = [M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)) for name, model in zip(zoo, fitted)]
-    knn = _knn_scores(spark, rows, "dev", k=1, features=KNN_FEATURES).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
+    # The search grid takes the first features; near rows mostly share the week and store that these tell apart.
+    knn_features = [*KNN_FEATURES, *[f for f in FEATURES if f not in KNN_FEATURES]]
+    knn = _knn_scores(spark, rows, "dev", k=1, features=knn_features).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
     scored.append(knn.withColumn("residual", F.col("actual") - F.col("predicted")))
     medians = _train_medians(rows)
     scaled_train, scaled_rows, scaled_cols = _scaled(rows, FEATURES, medians)

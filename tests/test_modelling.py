@@ -200,3 +200,17 @@ def test_model_table_encodes_items_weeks_and_states(spark, sf_tiny):
     for c in ("store_nbr", "item_nbr", "ww", "state"):
         own = [x for x in table.columns if x.startswith(f"{c}_")]
         assert own and (rows[own].sum(axis=1) == 1).all()
+
+
+def test_nearest_neighbour_on_the_leaderboard_uses_every_feature(spark, monkeypatch):
+    """The target follows a feature that is not among the first ones of the search grid."""
+    rows = spark.range(400).select(
+        *[(F.col("id") % 5 if f == "item_class" else F.col("id") % 2).cast("double").alias(f) for f in P.FEATURES],
+        (F.col("id") % 5).cast("double").alias("y"), F.when(F.col("id") % 4 == 0, "dev").otherwise("train").alias("split"),
+        *[F.col("id").alias(c) for c in P.FLAT_KEY if c not in P.FEATURES],
+    )
+    zoo = dict(list(M.model_zoo().items())[:1])
+    monkeypatch.setattr(P, "model_rows", lambda *_: rows)
+    monkeypatch.setattr(M, "model_zoo", lambda: zoo)
+    board = {r["model"]: r.asDict() for r in P.model_leaderboard(spark, "").collect()}
+    assert board["nearest_neighbour"]["dev_rmse"] < 1e-9
