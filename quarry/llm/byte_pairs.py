@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,32 +27,44 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import read_corpus_table, shipped_file
 
 # Words remembered with their ids, and the longest such word: together they bound a task's memory.
-MAX_WORDS, MAX_WORD_CHARS = 500_000, 64
+MAX_WORDS, MAX_WORD_CHARS = 300_000, 64
 NONE = 0xFFFFFFFF
-# How this family of tokenizers cuts a text into words; {l} and {n} stand for letters and numbers.
+# All characters, and how this family of tokenizers cuts a text into words; {l} and {n} stand for letters and numbers.
+EVERY = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
 CUTS = r"'(?:s|t|re|ve|m|ll|d)| ?(?:[{l}]++|[{n}]++|[^\s{l}{n}]++)|\s+(?!\S)|\s+"
 
 
-def character_ranges(name: str) -> str:
-    """The characters to which the tokenizers library gives a Unicode property, as ranges."""
+def character_runs(name: str) -> list[tuple[int, int]]:
+    """First and last code point of all runs of characters to which the tokenizers library gives a Unicode property."""
     from tokenizers import Regex, pre_tokenizers
 
-    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
-    runs = pre_tokenizers.Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(every)
-    return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run, _ in runs)
+    runs = pre_tokenizers.Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(EVERY)
+    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
+
+
+def marked(runs: Iterable[tuple[int, int]]) -> np.ndarray:
+    """For every code point whether it lies in one of the runs."""
+    found = np.zeros(0x110000, bool)
+    for first, last in runs:
+        found[first : last + 1] = True
+    return found
 
 
 class WordCutter:
     """Cuts texts into words. Where the library and ``regex`` disagree on what is a letter or a
-    number, because they follow different editions of Unicode, the library's ranges hold."""
+    number, because they follow different editions of Unicode, the library's runs hold."""
 
-    def __init__(self, letters: str, numbers: str):
+    def __init__(self, letters: list[tuple[int, int]], numbers: list[tuple[int, int]]):
         self.usual = regex.compile(CUTS.format(l=r"\p{L}", n=r"\p{N}"))
-        self.exact = regex.compile(CUTS.format(l=letters, n=numbers))
-        self.disputed = regex.compile(rf"(?V1)[[\p{{L}}~~[{letters}]]||[\p{{N}}~~[{numbers}]]]")
+        ranges = ("".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in runs) for runs in (letters, numbers))
+        self.exact = regex.compile(CUTS.format(**dict(zip("ln", ranges))))
+        self.disputed = np.zeros(0x110000, bool)
+        for name, runs in (("L", letters), ("N", numbers)):
+            own = ((ord(run[0]), ord(run[-1])) for run in regex.findall(rf"\p{{{name}}}+", EVERY))
+            self.disputed |= marked(own) != marked(runs)
 
     def __call__(self, text: str) -> list[str]:
-        exact = not text.isascii() and self.disputed.search(text)
+        exact = not text.isascii() and self.disputed[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any()
         return (self.exact if exact else self.usual).findall(text)
 
 
@@ -62,7 +74,7 @@ class BytePairCoder(dict):
     As a dictionary it maps words to their packed ids and fills itself on first use.
     """
 
-    def __init__(self, tokenizer: bytes, letters: str, numbers: str):
+    def __init__(self, tokenizer: bytes, letters: tuple, numbers: tuple):
         from tokenizers import pre_tokenizers
 
         spec = json.loads(tokenizer)
@@ -87,35 +99,59 @@ class BytePairCoder(dict):
         longest_first = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.grown: dict[int, tuple[list, list] | None] = {}
         self.cut = WordCutter(letters, numbers)
 
-    def merged(self, symbols: list[str]) -> list[str]:
-        """The tokens of a short word by merging, lowest rank and leftmost pair first."""
-        while True:
-            ranked = [(self.ranks.get(pair, NONE), i) for i, pair in enumerate(zip(symbols, symbols[1:]))]
-            rank, at = min(ranked, default=(NONE, 0))
-            if rank == NONE:
-                return symbols
-            symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
+    def edges(self, token: int) -> tuple[list, list] | None:
+        """How the first and the last symbol of a token grow while it is merged; None if it never comes whole.
+
+        Each entry is (symbol, rank of the merge that ends it).
+        """
+        if token not in self.grown:
+            parts, first, last = list(self.tokens[token]), [], []
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(pair, NONE), i) for i, pair in enumerate(zip(parts, parts[1:])))
+                if rank == NONE:
+                    break
+                if at == 0:
+                    first.append((parts[0], rank))
+                if at == len(parts) - 2:
+                    last.append((parts[-1], rank))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            whole = (self.tokens[token], NONE)
+            self.grown[token] = ([*first, whole], [*last, whole]) if len(parts) == 1 else None
+        return self.grown[token]
 
     def follows(self, before: int, token: int) -> bool:
-        """Whether ``token`` stays whole right after ``before`` (NONE: at the start of a word)."""
-        found = self.pairs.get((before, token))
-        if found is None:
-            if len(self.pairs) > MAX_WORDS:
-                self.pairs.clear()
-            whole = [self.tokens[t] for t in (before, token) if t != NONE]
-            found = self.pairs[before, token] = self.merged(list("".join(whole))) == whole
+        """Whether both tokens stay whole when ``token`` stands right after ``before`` (NONE: at the start of a word).
+
+        They do not if a merge across the boundary comes while both its symbols are there. Merges go by
+        rank, and of equal ones the leftmost is first.
+        """
+        if len(self.pairs) > MAX_WORDS:
+            self.pairs.clear()
+        found = self.pairs[before, token] = self.edges(token) is not None and (before == NONE or not any(
+            rank < left_end and rank <= right_end and rank != NONE
+            for left, left_end in self.edges(before)[1]
+            for right, right_end in self.edges(token)[0]
+            for rank in (self.ranks.get((left, right), NONE),)
+        ))
         return found
 
     def encode_word(self, word: str) -> bytes:
         """Packed ids of one word."""
         symbols = word.encode().decode("latin-1")
         last = array("I", [NONE]) * (len(symbols) + 1)
+        fits, done = self.pairs.get, 0
         for end, (token, length) in self.endings.iter(symbols):
-            start = end + 1 - length
-            if last[end + 1] == NONE and (start == 0 or last[start] != NONE) and self.follows(last[start], token):
-                last[end + 1] = token
+            if end >= done:
+                before = last[end + 1 - length]
+                if before == NONE and length <= end:
+                    continue
+                if (known := fits((before, token))) is None:
+                    known = self.follows(before, token)
+                if known:
+                    last[end + 1], done = token, end + 1
         ids, at = array("I"), len(symbols)
         while at:
             ids.append(last[at])
@@ -144,7 +180,7 @@ class BytePairCoder(dict):
 
 
 @lru_cache(maxsize=2)
-def load_coder(tokenizer: bytes, letters: str, numbers: str) -> BytePairCoder:
+def load_coder(tokenizer: bytes, letters: tuple, numbers: tuple) -> BytePairCoder:
     """The coder of a tokenizer file; kept by the Python worker between tasks."""
     return BytePairCoder(tokenizer, letters, numbers)
 
@@ -154,7 +190,7 @@ class TokenColumns:
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
         self.file: Broadcast = shipped_file(spark, tokenizer_path)
-        self.ranges = character_ranges("L"), character_ranges("N")
+        self.runs = tuple(character_runs("L")), tuple(character_runs("N"))
 
     def ids(self, text: Column) -> Column:
         """Token ids, packed as little-endian 32-bit numbers as training loaders read them.
@@ -162,11 +198,11 @@ class TokenColumns:
         Whole texts of any length are encoded, without begin, end or padding tokens. A null or empty
         text has no ids.
         """
-        file, ranges = self.file, self.ranges
+        file, runs = self.file, self.runs
 
         @F.pandas_udf("binary")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            coder = load_coder(file.value, *ranges)
+            coder = load_coder(file.value, *runs)
             for texts in batches:
                 yield texts.map(coder.encode)
 
@@ -174,11 +210,11 @@ class TokenColumns:
 
     def text(self, ids: Column) -> Column:
         """The text of packed token ids, special tokens included; unknown ids are left out, null gives ''."""
-        file, ranges = self.file, self.ranges
+        file, runs = self.file, self.runs
 
         @F.pandas_udf("string")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            coder = load_coder(file.value, *ranges)
+            coder = load_coder(file.value, *runs)
             for packed in batches:
                 yield packed.map(coder.decode)
 

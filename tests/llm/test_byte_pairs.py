@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.byte_pairs import BytePairCoder, TokenColumns, character_ranges, encode_documents
+from quarry.llm.byte_pairs import BytePairCoder, TokenColumns, character_runs, encode_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -20,7 +20,7 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def coder():
     with open(PATH, "rb") as file:
-        return BytePairCoder(file.read(), character_ranges("L"), character_ranges("N"))
+        return BytePairCoder(file.read(), character_runs("L"), character_runs("N"))
 
 
 def test_ids_and_texts_equal_the_library(coder):
