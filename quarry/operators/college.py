@@ -289,3 +289,10 @@ def validate_enrolments(enrolments: DataFrame, students: DataFrame, courses: Dat
         .when(bad_degree, F.lit("bad_degree"))
     )
     return rows.select("course_id", "student_id", "degree", reason.alias("reason"))
+
+
+def student_averages(enrolments: DataFrame) -> DataFrame:
+    """Mean grade per student over all courses; repeated rows count once, and unknown grades don't count."""
+    known = F.when(~F.isnan("degree"), F.col("degree"))
+    rows = enrolments.select("course_id", "student_id", known.alias("degree")).distinct()
+    return rows.groupBy("student_id").agg(F.round(F.avg("degree"), 2).alias("mean_grade"))

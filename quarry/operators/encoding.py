@@ -15,18 +15,25 @@ from quarry.operators.levels import distinct_levels
 from quarry.operators.relational import attach_row
 
 
-def normalize_nulls(df: DataFrame, tokens: Sequence[str] = ("", "NULL"), cols: Sequence[str] | None = None) -> DataFrame:
-    """Turn sentinel strings (and NaN) into NULL in the given (default: all) columns."""
-    cols = set(cols or df.columns)
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.name in cols and f.dataType.simpleString() == "string":
-            c = F.when(~c.isin(list(tokens)), c)
-        elif f.name in cols and f.dataType.simpleString() in ("double", "float"):
-            c = F.when(~F.isnan(c), c)
-        out.append(c.alias(f.name))
-    return df.select(*out)
+MISSING_TEXTS = ("", "NULL")
+
+
+def is_missing(c: str, tokens: Sequence[str] = MISSING_TEXTS) -> Column:
+    """Whether a text cell is null or exactly one of the texts that stand for a missing value."""
+    return F.coalesce(quoted(c).isin(*tokens), F.lit(True))
+
+
+def normalize_nulls(df: DataFrame, tokens: Sequence[str] = MISSING_TEXTS) -> DataFrame:
+    """Turn texts that stand for missing values into NULL in every text column; other columns stay as they are."""
+    return df.select(*[
+        F.when(~is_missing(f.name, tokens), quoted(f.name)).alias(f.name) if f.dataType.typeName() == "string" else quoted(f.name)
+        for f in df.schema.fields
+    ])
+
+
+def quoted(name: str) -> Column:
+    """The column of this very name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def level_code(c: str | Column, levels: Sequence) -> Column:

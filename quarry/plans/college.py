@@ -9,7 +9,7 @@ from quarry.functions import text as X
 from quarry.operators import college as C
 from quarry.operators.levels import distinct_levels
 from quarry.sources.files import load_college_tables
-from quarry.sources.sinks import create_view, write_table
+from quarry.sources.sinks import create_view, declare_table, insert_select, write_table
 from quarry.sources.tables import Tables
 
 
@@ -110,6 +110,12 @@ def enrolment_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean
 
 
+def student_average_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the typed table ``student_average`` with every student's mean grade; a rerun replaces its rows."""
+    declare_table(spark, "student_average", "studentid bigint, avgdegree decimal(18,2)")
+    return insert_select(C.student_averages(Tables(spark, tables_dir).enrolments), "student_average")
+
+
 # The ten standing reports rebuilt by ``college_reports_refresh``.
 STANDING_REPORTS = (
     "students_per_department",

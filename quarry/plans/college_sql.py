@@ -196,6 +196,11 @@ WHERE e.student_id IN (SELECT student_id FROM students)
   AND (e.degree IS NULL OR (NOT isnan(e.degree) AND e.degree >= 0 AND e.degree <= 100))
 """
 
+STUDENT_AVERAGE_LOAD_SQL = """
+WITH e AS (SELECT DISTINCT course_id, student_id, CASE WHEN NOT isnan(degree) THEN degree END AS degree FROM enrolments)
+SELECT student_id AS studentid, CAST(round(avg(degree), 2) AS DECIMAL(18, 2)) AS avgdegree FROM e GROUP BY student_id
+"""
+
 REFERENCE_SQL = {
     "students_per_department": STUDENTS_PER_DEPARTMENT_SQL,
     "course_enrolment_with_total": COURSE_ENROLMENT_WITH_TOTAL_SQL,
@@ -217,5 +222,6 @@ REFERENCE_SQL = {
     "contact_urls": CONTACT_URLS_SQL,
     "contact_lines": CONTACT_LINES_SQL,
     "student_name_features": STUDENT_NAME_FEATURES_SQL,
+    "student_average_load": STUDENT_AVERAGE_LOAD_SQL,
     "enrolment_validation": ENROLMENT_VALIDATION_SQL,
 }

@@ -58,14 +58,20 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def drop_view(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.dropTempView(name)
+def declare_table(spark: SparkSession, name: str, columns: str) -> None:
+    """Declare table ``name`` with these typed columns, unless the catalog has it already."""
+    location = table_location(spark, name).replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
 
 
-def insert_select(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    """Positional insert into a typed table: columns are matched by position and cast."""
-    typed = df.select([F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
-    return write_table(typed, name, mode="append")
+def insert_select(df: DataFrame, name: str) -> DataFrame:
+    """Replace the rows of a declared table and return them as read back.
+
+    Columns go in by position, whatever their names, and are converted to the declared types. Types that
+    would lose their meaning, such as text for a number, are an error.
+    """
+    df.write.insertInto(name, overwrite=True)
+    return df.sparkSession.table(name)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
