@@ -20,6 +20,7 @@ from quarry.operators.modeling import regression_metrics
 from quarry.operators.neighbours import knn_regress
 from quarry.operators.quantiles import quantiles
 from quarry.operators.relational import attach_row, left_lookup
+from quarry.operators.stumps import fit_stumps
 from quarry.operators.retail import FLAT_KEY, price_gap_fill, segment, weekly_price_stats
 from quarry.plans.flat_file_analysis import FEATURES, NUMERIC, CATEGORICAL, flat_with_double_oil
 from quarry.plans.retail import build_flat_file
@@ -147,6 +148,22 @@ def sales_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.filter(F.col("split") != "train")
 
 
+def sales_boosting_model(spark: SparkSession, tables_dir: str, rounds: int = 24_000, rate: float = 0.001, folds: int = 5) -> DataFrame:
+    """Log weekly sales predicted by boosted one-split trees, as many as cross-validation finds best.
+
+    Writes the error after each round (``sales_boosting_curve``) and the fitted effects of every feature
+    (``sales_boosting_model``); returns dev and test predictions.
+    """
+    rows = _labelled(model_rows(spark, tables_dir)).withColumn("_fold", F.floor(M.unit_hash(13, FLAT_KEY) * folds).cast("int"))
+    model, curve = fit_stumps(rows.filter(F.col("split") == "train"), FEATURES, folds=folds, rounds=rounds, rate=rate)
+    errors = [(i, float(error)) for i, error in enumerate(curve, 1)]
+    write_table(spark.createDataFrame(errors, "round int, cv_rmse double"), "sales_boosting_curve")
+    steps = [("(start)", None, model.start), *model.steps()]
+    write_table(spark.createDataFrame(steps, "feature string, up_to double, effect double"), "sales_boosting_model")
+    scored = rows.filter(F.col("split") != "train").withColumn("predicted", model.predict())
+    return scored.select(*FLAT_KEY, "split", F.col("label").alias("actual"), "predicted", (F.col("label") - F.col("predicted")).alias("residual"))
+
+
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten regressors fitted on train rows, ranked by dev RMSE, with train and dev metrics."""
     rows = _labelled(model_rows(spark, tables_dir))
@@ -155,9 +172,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     zoo = M.model_zoo()
     fitted = M.at_once([partial(M.fit_model, FEATURES, estimator, train) for estimator in zoo.values()])
     scored = [M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)) for name, model in zip(zoo, fitted)]
-    # The search grid takes the first features; near rows mostly share the week and store that these tell apart.
-    knn_features = [*KNN_FEATURES, *[f for f in FEATURES if f not in KNN_FEATURES]]
-    knn = _knn_scores(spark, rows, "dev", k=1, features=knn_features).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
+    knn = _knn_scores(rows, ("train", "dev")).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
     scored.append(knn.withColumn("residual", F.col("actual") - F.col("predicted")))
     medians = _train_medians(rows)
     scaled_train, scaled_rows, scaled_cols = _scaled(rows, FEATURES, medians)
@@ -193,10 +208,10 @@ def _scaled(rows: DataFrame, features: list[str], fill: dict | None = None):
     return scaled.filter(F.col("split") == "train"), scaled, [f"_s_{f}" for f in keep]
 
 
-def _knn_scores(spark, rows: DataFrame, split: str, k: int = 1, features: list[str] = FEATURES) -> DataFrame:
-    """Nearest-neighbour predictions of ``split`` rows from train rows on scaled features."""
-    train, scaled, feats = _scaled(rows, features, _train_medians(rows))
-    queries = scaled.filter(F.col("split") == split)
+def _knn_scores(rows: DataFrame, splits: tuple[str, ...], k: int = 1) -> DataFrame:
+    """Nearest-neighbour predictions of the rows of some splits from train rows on all scaled features."""
+    train, scaled, feats = _scaled(rows, FEATURES, _train_medians(rows))
+    queries = scaled.filter(F.col("split").isin(*splits))
     pred = knn_regress(train, queries, feats, "label", k=k)
     return queries.join(pred, feats, "left").select(*FLAT_KEY, "split", F.col("label").alias("actual"), "predicted",
                                                     "neighbours", "distance")
@@ -216,15 +231,15 @@ def _knn_frames(spark: SparkSession, tables_dir: str, cutoff: int):
 def knn_sales_predict(spark: SparkSession, tables_dir: str, cutoff: int = 201701, k: int = 1) -> DataFrame:
     """Exact k-nearest-neighbour prediction of log weekly sales for weeks from ``cutoff`` on."""
     train, queries, feats = _knn_frames(spark, tables_dir, cutoff)
-    pred = knn_regress(train, queries, feats, "label", k=k, exact=True)
+    pred = knn_regress(train, queries, feats, "label", k=k)
     out = queries.join(pred, feats, "left") if feats else attach_row(queries, pred.drop(*feats))
     return out.select(*FLAT_KEY, F.col("label").alias("actual"), "predicted", "neighbours", "distance")
 
 
 def knn_approx_predict(spark: SparkSession, tables_dir: str, cutoff: int = 201701) -> DataFrame:
-    """Nearest-neighbour prediction searching only the query's grid cell and its neighbours."""
+    """Nearest-neighbour prediction that is content with a neighbour up to 1.1 times as far as the nearest."""
     train, queries, feats = _knn_frames(spark, tables_dir, cutoff)
-    pred = knn_regress(train, queries, feats, "label", k=1, exact=False, single=True)
+    pred = knn_regress(train, queries, feats, "label", k=1, single=True, slack=1.1)
     out = queries.join(pred, feats, "left") if feats else attach_row(queries, pred.drop(*feats))
     return out.select(*FLAT_KEY, F.col("label").alias("actual"), "predicted", F.col("distance").alias("neighbour_distance"))
 

@@ -55,8 +55,9 @@ def test_svr_and_tree_selectors_find_the_planted_feature(spark):
 
 
 @pytest.mark.parametrize("k", [1, 3])
-@pytest.mark.parametrize("dims", [2, 5])
-def test_exact_knn_matches_brute_force(spark, k, dims):
+@pytest.mark.parametrize("dims", [2, 16])
+def test_exact_knn_matches_brute_force(spark, monkeypatch, k, dims):
+    monkeypatch.setattr("quarry.operators.neighbours.LEAF_VECTORS", 20)
     rng = np.random.default_rng(5)
     train = np.round(rng.uniform(0, 1, size=(400, dims)), 2)
     train = np.vstack([train, train[:50]])
@@ -77,14 +78,15 @@ def test_exact_knn_matches_brute_force(spark, k, dims):
         assert r.predicted == pytest.approx(ty[near].mean(), abs=1e-9)
 
 
-def test_approximate_knn_reports_true_distances(spark):
+def test_approximate_knn_reports_true_distances(spark, monkeypatch):
+    monkeypatch.setattr("quarry.operators.neighbours.LEAF_VECTORS", 20)
     rng = np.random.default_rng(9)
     train = rng.uniform(0, 1, size=(500, 3))
     ty = rng.normal(size=500)
     query = rng.uniform(0, 1, size=(200, 3))
     tdf = spark.createDataFrame([(*map(float, p), float(t)) for p, t in zip(train, ty)], "a double, b double, c double, y double")
     qdf = spark.createDataFrame([tuple(map(float, p)) for p in query], "a double, b double, c double")
-    got = knn_regress(tdf, qdf, ["a", "b", "c"], "y", exact=False, single=True).collect()
+    got = knn_regress(tdf, qdf, ["a", "b", "c"], "y", single=True, slack=1.1).collect()
     found = [r for r in got if r.distance is not None]
     assert len(found) >= 0.95 * len(got)
     good = 0
@@ -203,7 +205,7 @@ def test_model_table_encodes_items_weeks_and_states(spark, sf_tiny):
 
 
 def test_nearest_neighbour_on_the_leaderboard_uses_every_feature(spark, monkeypatch):
-    """The target follows a feature that is not among the first ones of the search grid."""
+    """The target follows a feature that is one of many."""
     rows = spark.range(400).select(
         *[(F.col("id") % 5 if f == "item_class" else F.col("id") % 2).cast("double").alias(f) for f in P.FEATURES],
         (F.col("id") % 5).cast("double").alias("y"), F.when(F.col("id") % 4 == 0, "dev").otherwise("train").alias("split"),
