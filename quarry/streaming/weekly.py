@@ -1,29 +1,32 @@
 """Incremental weekly roll-ups: Structured Streaming jobs and a batch-by-batch upsert.
 
-Sale lines arrive late (up to months after the sale) and some are delivered twice, so the weekly
-tables are derived from a log of merged lines:
+Sale lines arrive late (up to months after the sale) and some are delivered twice. A weekly table is
+therefore kept together with the lines behind it: a batch stores its lines, works out the weeks that it
+touches anew, and then becomes valid with one small commit record. Whatever a stopped batch has left behind
+is never read, so a restart neither loses nor double counts anything.
 
-* a batch is only ever appended, to one folder partitioned by week;
-* totals count lines distinct by id, so a replayed batch changes nothing and a restart that repeats
-  the last one neither loses nor double counts it.
-
-The streams keep their progress beside their output, keyed by the input folder, so a stream resumes
-where it stopped, also in a new application.
+The streams keep their progress beside their output, keyed by the input files, so a stream resumes where
+it stopped, also in a new application, and starts afresh when files that it has read were rewritten.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.calendar import week_of_year, year_week
 from quarry.session import output_path
 from quarry.sources.tables import SCHEMAS, table_path
 
 SALES_GRAIN = ["yyyyww", "ww", "store_nbr", "item_nbr", "onpromotion"]
+LINE_COLUMNS = "id long, ww int, store_nbr long, item_nbr long, onpromotion boolean, unit_sales double, part string, yyyyww int"
+WEEK_COLUMNS = ("ww int, store_nbr long, item_nbr long, onpromotion boolean, sold double, returned double, lines long, valued long, "
+                "part string, yyyyww int")
+COMMIT_COLUMNS = "number int, batch string, part string, contents array<string>, own_weeks array<int>, weeks array<int>"
 
 
 def _tag(tables_dir: str) -> str:
@@ -37,44 +40,59 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-LINE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("ww", T.IntegerType()),
-    T.StructField("store_nbr", T.LongType()), T.StructField("item_nbr", T.LongType()),
-    T.StructField("onpromotion", T.BooleanType()), T.StructField("unit_sales", T.DoubleType()),
-    T.StructField("yyyyww", T.IntegerType()),
-])
-
-
 class WeeklySalesState:
-    """The sale lines merged so far, in one folder partitioned by week.
+    """Weekly totals per store, item and promotion state, merged batch by batch.
 
-    Batches are only ever appended, and totals are derived from lines that are distinct by id. A merge
-    that stops half-way and is repeated therefore leaves copies but never counts them.
+    ``lines`` and ``weeks`` hold what every merge has written, in a part of its own. The commit records say
+    which parts count: of each batch its latest lines, and of each week its latest totals. Merging a batch
+    again replaces it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.lines_path = f"{root}/lines"
+        self.root = root
+
+    def commits(self) -> list[Row]:
+        """The commit records in order; one small record per merge."""
+        path = f"{self.root}/commits"
+        if not _exists(self.spark, path):
+            return []
+        return self.spark.read.schema(COMMIT_COLUMNS).parquet(path).orderBy("number").collect()
+
+    def merge(self, sales: DataFrame, batch: str, contents: Sequence[str] = ()) -> None:
+        """Add raw sale lines as ``batch``, or replace what this batch had before.
+
+        Lines repeated within or between batches count once. ``contents`` is kept in the commit record.
+        """
+        commits = self.commits()
+        latest = {c.batch: c for c in commits}
+        part = f"m{len(commits)}-{uuid.uuid4().hex}"
+        lines = sales.withColumns({"ww": week_of_year("date"), "yyyyww": year_week("date")}).dropDuplicates(["id"])
+        lines = lines.select("id", "ww", "store_nbr", "item_nbr", "onpromotion", "unit_sales", "yyyyww").repartition("yyyyww")
+        lines.write.partitionBy("yyyyww").parquet(f"{self.root}/lines/part={part}")
+        every = self.spark.read.schema(LINE_COLUMNS).parquet(f"{self.root}/lines")
+        own_weeks = [r[0] for r in every.filter(F.col("part") == part).select("yyyyww").distinct().collect()]
+        weeks = sorted({*own_weeks, *(latest[batch].own_weeks if batch in latest else ())})
+        counted = [part, *(c.part for c in latest.values() if c.batch != batch)]
+        u = F.col("unit_sales")
+        totals = every.filter(F.col("part").isin(counted) & F.col("yyyyww").isin(weeks)).dropDuplicates(["id"]).groupBy(*SALES_GRAIN).agg(
+            F.sum(F.when(u >= 0, u)).alias("sold"), F.sum(F.when(u < 0, u)).alias("returned"),
+            F.count(F.lit(1)).alias("lines"), F.count(u).alias("valued"))
+        totals.repartition("yyyyww").write.partitionBy("yyyyww").parquet(f"{self.root}/weeks/part={part}")
+        self.commit((len(commits), batch, part, list(contents), own_weeks, weeks))
 
-    def merge(self, batch: DataFrame) -> None:
-        """Add raw sale lines; repeats and the order of batches make no difference."""
-        lines = batch.withColumns({"ww": week_of_year("date"), "yyyyww": year_week("date")}).dropDuplicates(["id"])
-        lines = lines.select(*[f.name for f in LINE_SCHEMA.fields]).repartition("yyyyww")
-        lines.write.mode("append").partitionBy("yyyyww").parquet(self.lines_path)
+    def commit(self, record: tuple) -> None:
+        """Make a merge count, in one step: the record is a single file that appears as a whole."""
+        self.spark.createDataFrame([record], COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def grain(self) -> DataFrame:
         """Units sold and returned, lines and valued lines per week, store, item and promotion state."""
-        if not _exists(self.spark, self.lines_path):
-            lines = self.spark.createDataFrame([], LINE_SCHEMA)
-        else:
-            lines = self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
-        u = F.col("unit_sales")
-        return lines.dropDuplicates(["id"]).groupBy(*SALES_GRAIN).agg(
-            F.sum(F.when(u >= 0, u)).alias("sold"),
-            F.sum(F.when(u < 0, u)).alias("returned"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count(u).alias("valued"),
-        )
+        valid = {week: c.part for c in self.commits() for week in c.weeks}
+        if not valid:
+            return self.spark.createDataFrame([], WEEK_COLUMNS).drop("part")
+        pairs = F.broadcast(self.spark.createDataFrame(list(valid.items()), "yyyyww int, part string"))
+        weeks = self.spark.read.schema(WEEK_COLUMNS).parquet(f"{self.root}/weeks")
+        return weeks.filter(F.col("part").isin(*set(valid.values()))).join(pairs, ["yyyyww", "part"], "left_semi").drop("part")
 
 
 def weekly_sales_from_state(state: WeeklySalesState) -> DataFrame:
@@ -117,6 +135,27 @@ def _file_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
+def _generation(spark: SparkSession, path: str, root: str) -> str:
+    """The folder under ``root`` for progress over the present input files.
+
+    It keeps a list of the files that it has been used for. New files continue it; once a file of the
+    list has changed or gone, its results no longer hold and the next folder is taken.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    number = 0
+    while _exists(spark, known := f"{root}/{number}/input_files"):
+        seen = spark.read.schema(files.schema).parquet(known)
+        if seen.subtract(files).isEmpty():
+            break
+        number += 1
+    else:
+        seen = files.limit(0)
+    new = files.subtract(seen)
+    if not new.isEmpty():
+        new.coalesce(1).write.mode("append").parquet(known)
+    return f"{root}/{number}"
+
+
 def weekly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream sale lines and maintain weekly per-store sales, returns, line and item counts.
 
@@ -124,12 +163,13 @@ def weekly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     available input is processed (``availableNow``) and resumes from its checkpoint when started
     again. Late lines update the week they belong to.
     """
-    tag = _tag(tables_dir)
-    state = WeeklySalesState(spark, output_path(spark, "streams", "weekly_sales", tag))
+    root = output_path(spark, "streams", "weekly_sales", _tag(tables_dir))
+    root = _generation(spark, table_path(tables_dir, "daily_sales"), root)
+    state = WeeklySalesState(spark, root)
     query = (
         _file_stream(spark, tables_dir, "daily_sales")
-        .writeStream.foreachBatch(lambda batch, _epoch: state.merge(batch))
-        .option("checkpointLocation", output_path(spark, "streams", "weekly_sales", tag, "_progress"))
+        .writeStream.foreachBatch(lambda batch, epoch: state.merge(batch, f"epoch {epoch}"))
+        .option("checkpointLocation", f"{root}/progress")
         .trigger(availableNow=True)
         .start()
     )
@@ -144,44 +184,42 @@ def weekly_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     are a stateful streaming aggregation; each trigger rewrites the (small, per store and week)
     result table. Progress and state live in the checkpoint, so a restart resumes exactly.
     """
-    tag = _tag(tables_dir)
-    out = output_path(spark, "streams", "weekly_traffic", tag)
+    root = output_path(spark, "streams", "weekly_traffic", _tag(tables_dir))
+    root = _generation(spark, table_path(tables_dir, "store_traffic"), root)
     rows = _file_stream(spark, tables_dir, "store_traffic").dropDuplicates(["date", "store_nbr", "transactions"])
     weekly = rows.groupBy(year_week("date").alias("yyyyww"), "store_nbr").agg(
         F.sum(F.col("transactions").cast("bigint")).alias("weekly_transactions")
     )
     query = (
         weekly.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, _epoch: batch.write.mode("overwrite").parquet(out))
-        .option("checkpointLocation", output_path(spark, "streams", "weekly_traffic_progress", tag))
+        .foreachBatch(lambda batch, _epoch: batch.write.mode("overwrite").parquet(f"{root}/result"))
+        .option("checkpointLocation", f"{root}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select("yyyyww", "store_nbr", "weekly_transactions")
+    return spark.read.parquet(f"{root}/result").select("yyyyww", "store_nbr", "weekly_transactions")
 
 
 def weekly_sales_upsert(spark: SparkSession, tables_dir: str, days_per_merge: int = 92) -> DataFrame:
-    """Apply daily load batches (sale lines grouped by the day of ``loaded_at``) in order.
+    """Merge daily load batches (sale lines grouped by the day of ``loaded_at``) into the weekly table, in order.
 
-    Every applied day is logged with its number of rows, so a rerun or a restart after a stop skips what
-    is done, repeats at most the interrupted step, and takes up days that have received more rows since.
-    One step may carry ``days_per_merge`` consecutive days.
+    Every merge records its days with a checksum of their rows, so a rerun or a restart after a stop
+    skips what is done, and merges days again whose rows have changed since. New days come one or a
+    few at a time; of a backlog, one merge may carry ``days_per_merge`` days.
     """
-    tag = _tag(tables_dir)
-    root = output_path(spark, "upserts", "weekly_sales", tag)
-    state = WeeklySalesState(spark, root)
-    log_path = f"{root}/applied_batches"
+    state = WeeklySalesState(spark, output_path(spark, "upserts", "weekly_sales", _tag(tables_dir)))
     sales = spark.read.schema(SCHEMAS["daily_sales"]).parquet(table_path(tables_dir, "daily_sales"))
-    days = sales.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count("*").alias("n")).orderBy("day").collect()
-    applied = set()
-    if _exists(spark, log_path):
-        applied = {(r.day, r.n) for r in spark.read.schema("day date, n long").parquet(log_path).collect()}
-    todo = [d for d in days if (d.day, d.n) not in applied]
-    for i in range(0, len(todo), max(1, days_per_merge)):
-        step = todo[i:i + days_per_merge]
-        first, last = step[0].day, step[-1].day
-        loaded = F.col("loaded_at")
-        state.merge(sales.filter((loaded >= F.lit(first)) & (loaded < F.date_add(F.lit(last), 1))))
-        spark.createDataFrame([tuple(d) for d in step], "day date, n long").write.mode("append").parquet(log_path)
+    day = F.to_date("loaded_at")
+    rows = F.sum(F.xxhash64(*sales.columns).cast("decimal(38,0)"))
+    checks = {str(r.day): f"{r.day} {r.n} {r.rows}" for r in
+              sales.groupBy(day.alias("day")).agg(F.count("*").alias("n"), rows.alias("rows")).orderBy("day").collect()}
+    merged = {c.batch: c.contents for c in state.commits()}
+    days_of = {batch: [text.split(" ")[0] for text in contents] for batch, contents in merged.items()}
+    todo = {batch: days for batch, days in days_of.items() if merged[batch] != [checks.get(d) for d in days]}
+    new = sorted(set(checks) - {d for days in days_of.values() for d in days})
+    todo |= {new[i]: new[i : i + days_per_merge] for i in range(0, len(new), max(1, days_per_merge))}
+    for batch, days in sorted(todo.items()):
+        of_batch = sales.filter((F.col("loaded_at") >= F.lit(days[0])) & day.isin([F.lit(d).cast("date") for d in days]))
+        state.merge(of_batch, batch, [checks[d] for d in days if d in checks])
     return weekly_sales_from_state(state)

@@ -1,3 +1,7 @@
+import datetime as dt
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import retail as R
@@ -49,9 +53,9 @@ def test_upsert_equals_whole_table_grouping_and_is_idempotent(spark, odd_dir):
     assert _rows(first.select(*expected.columns).withColumn("weekly_sales", F.round("weekly_sales", 6)).withColumn("weekly_returns", F.round("weekly_returns", 6))) == \
         _rows(expected.withColumn("weekly_sales", F.round("weekly_sales", 6)).withColumn("weekly_returns", F.round("weekly_returns", 6)))
     before = first.count()
-    state = W.WeeklySalesState(spark, first.inputFiles()[0].split("/lines/")[0])
+    state = W.WeeklySalesState(spark, first.inputFiles()[0].split("/weeks/")[0])
     # Replaying lines that were already merged must change nothing.
-    state.merge(Tables(spark, odd_dir).daily_sales.limit(500))
+    state.merge(Tables(spark, odd_dir).daily_sales.limit(500), "replay")
     assert W.weekly_sales_from_state(state).count() == before
     again = W.weekly_sales_upsert(spark, odd_dir, days_per_merge=400)
     assert again.count() == before
@@ -90,15 +94,50 @@ def test_sales_stream_resumes_over_new_files(spark, odd_dir, tmp_path):
     assert table_path(str(folder), "daily_sales").endswith("daily_sales.parquet")
 
 
-def test_merge_repeated_after_a_stop_counts_once(spark, tmp_path):
-    """A merge that stopped half-way has written part of its lines; the replay must not add to them."""
-    import datetime
+SALES = "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean, loaded_at timestamp"
+
+
+def _sales(spark, rows):
+    """Sale lines from (id, day of May 2016, units, day of loading)."""
+    at = lambda day: dt.datetime(2016, 5, day, 12)
+    return spark.createDataFrame([(i, at(day).date(), 1, 2, units, None, at(loaded)) for i, day, units, loaded in rows], SALES)
 
-    schema = "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean"
-    day = datetime.date(2016, 5, 4)
-    lines = spark.createDataFrame([(i, day, 1, 2, 10.0, None) for i in range(4)], schema)
+
+@pytest.mark.parametrize("stopped_at", ["commit", "totals"])
+def test_merge_repeated_after_a_stop_counts_once(spark, tmp_path, monkeypatch, stopped_at):
+    """A merge that stopped between its writes has left lines behind; they must not count."""
     state = W.WeeklySalesState(spark, str(tmp_path))
-    state.merge(lines.filter("id < 2"))
-    state.merge(lines)
+    state.merge(_sales(spark, [(0, 4, 1.0, 4)]), "first")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(W.WeeklySalesState, "commit", stop) if stopped_at == "commit" else patched.setattr(W.F, "when", stop)
+        with pytest.raises(KeyboardInterrupt):
+            state.merge(_sales(spark, [(1, 4, 10.0, 5), (9, 20, 10.0, 5)]), "second")
     resumed = W.WeeklySalesState(spark, str(tmp_path))
-    assert [(r.sold, r.lines) for r in resumed.grain().collect()] == [(40.0, 4)]
+    assert [(r.sold, r.lines) for r in resumed.grain().collect()] == [(1.0, 1)]
+    resumed.merge(_sales(spark, [(1, 4, 10.0, 5), (2, 4, 10.0, 5), (0, 4, 1.0, 5)]), "second")
+    assert [(r.sold, r.lines) for r in resumed.grain().collect()] == [(21.0, 3)]
+
+
+def test_upsert_takes_up_changed_days(spark, tmp_path):
+    """Rows replaced by as many others, in another week, and a late day between two merged ones."""
+    path = str(tmp_path / "daily_sales.parquet")
+    weeks = lambda: {r.yyyyww: r.weekly_sales for r in W.weekly_sales_upsert(spark, str(tmp_path), days_per_merge=1).collect()}
+    _sales(spark, [(1, 4, 1.0, 4), (2, 4, 2.0, 10)]).write.parquet(path)
+    assert weeks() == {201619: 3.0}
+    _sales(spark, [(1, 12, 5.0, 4), (2, 4, 2.0, 10), (3, 4, 4.0, 7)]).write.mode("overwrite").parquet(path)
+    assert weeks() == weeks() == {201619: 6.0, 201620: 5.0}
+
+
+def test_streams_start_afresh_when_their_input_was_rewritten(spark, tmp_path):
+    sales, traffic = (str(tmp_path / f"{name}.parquet") for name in ("daily_sales", "store_traffic"))
+    for n in (50, 200):
+        pq.write_table(_sales(spark, [(i, 4, 1.0, 4) for i in range(n)]).toArrow(), sales)
+        day = spark.createDataFrame([(dt.date(2016, 5, 4), 1, n)], "date date, store_nbr long, transactions int")
+        pq.write_table(day.toArrow(), traffic)
+        for _ in range(2):
+            assert [r.lines for r in W.weekly_sales_stream(spark, str(tmp_path)).collect()] == [n]
+            assert [r.weekly_transactions for r in W.weekly_traffic_stream(spark, str(tmp_path)).collect()] == [n]
