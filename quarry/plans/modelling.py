@@ -7,6 +7,7 @@ runs its fits as Spark ML jobs.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 
 from quarry.operators import models as M
 from quarry.operators import selection as S
+from quarry.operators.deep_forest import forest_predictions
 from quarry.operators.encoding import cap, one_hot
 from quarry.operators.levels import distinct_levels
 from quarry.operators.modeling import regression_metrics
 from quarry.operators.neighbours import knn_regress
 from quarry.operators.quantiles import quantiles
 from quarry.operators.relational import attach_row, left_lookup
-from quarry.operators.stumps import fit_stumps
 from quarry.operators.retail import FLAT_KEY, price_gap_fill, segment, weekly_price_stats
+from quarry.operators.stumps import fit_stumps
 from quarry.plans.flat_file_analysis import FEATURES, NUMERIC, CATEGORICAL, flat_with_double_oil
 from quarry.plans.retail import build_flat_file
 from quarry.session import cut_lineage, output_path
@@ -135,14 +137,14 @@ def feature_vote(spark: SparkSession, tables_dir: str, min_votes: int = 2) -> Da
 
 
 def sales_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the chosen forest (500 trees, a third of the features per split, leaves >= 5 rows) on
+    """Train the chosen forest (500 trees, a third of the features per split, leaves >= 5 rows, any depth) on
     the training weeks; write the model and the scored train, dev and test tables; return dev and
     test predictions."""
-    rows = _labelled(model_rows(spark, tables_dir))
-    train = rows.filter(F.col("split") == "train")
-    model = M.fit_model(FEATURES, M.forest(num_trees=500, subset="onethird", min_leaf=5), train)
-    model.write().overwrite().save(output_path(spark, "models", "sales_forest_model"))
-    scored = M.score(model, rows, [*FLAT_KEY, "split"])
+    rows = _labelled(model_rows(spark, tables_dir)).withColumn("_fit", F.col("split") == "train")
+    predicted, model = forest_predictions(rows, FEATURES, "label", "_fit", trees=500, least=5)
+    write_table(model, "sales_forest_model")
+    scored = cut_lineage(predicted.select(*FLAT_KEY, "split", F.col("label").alias("actual"), "predicted",
+                                          (F.col("label") - F.col("predicted")).alias("residual")))
     for split in ("train", "dev", "test"):
         write_table(scored.filter(F.col("split") == split), f"sales_forest_scored_{split}")
     return scored.filter(F.col("split") != "train")
@@ -172,6 +174,11 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     zoo = M.model_zoo()
     fitted = M.at_once([partial(M.fit_model, FEATURES, estimator, train) for estimator in zoo.values()])
     scored = [M.score(model, fit_rows, ["split"]).withColumn("model", F.lit(name)) for name, model in zip(zoo, fitted)]
+    for name, tries, least in (("random_forest", len(FEATURES) // 3, 5), ("random_forest_sqrt", math.isqrt(len(FEATURES)), 3)):
+        marked = fit_rows.select("split", "label", *FEATURES, (F.col("split") == "train").alias("_fit"))
+        predicted, _ = forest_predictions(marked, FEATURES, "label", "_fit", trees=500, tries=tries, least=least)
+        scored.append(predicted.select("split", F.col("label").alias("actual"), "predicted",
+                                       (F.col("label") - F.col("predicted")).alias("residual"), F.lit(name).alias("model")))
     knn = _knn_scores(rows, ("train", "dev")).select("split", "actual", "predicted").withColumn("model", F.lit("nearest_neighbour"))
     scored.append(knn.withColumn("residual", F.col("actual") - F.col("predicted")))
     medians = _train_medians(rows)
