@@ -25,17 +25,21 @@ from quarry.llm.words import WordHashes, Windows, grouped_texts
 # Words in a window; a benchmark item with fewer words is one window of its own length. Where values are
 # changed, so many words must be ordinary ones for a match to mean something.
 WIDTH, ORDINARY = 13, 7
+# Items with fewer words, such as "Yes", stand in any text and are not looked for.
+LEAST_WORDS = 4
 # The filter of benchmark windows that every task holds: so many cells (a power of two), one bit each.
 FILTER_BITS = 26
 
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-NUMBER = re.compile(r"[+-]?\d[\d.,:/]*(?:st|nd|rd|th|%)?")
-NUMBER_WORDS = """one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty
+NUMBER_WORDS = """one two three four five six seven eight nine ten eleven twelve thirteen
+fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty
 sixty seventy eighty ninety hundred thousand million billion half double twice""".split()
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce
 ounces pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour
 hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees
 meter meters metre metres kilometer kilometers kilometre kilometres mph kmh watt watts volt volts""".split()
+# A number may carry its ending or its unit.
+NUMBER = re.compile(r"[+-]?\d[\d.,:/]*(?:st|nd|rd|th|%|" + "|".join(UNITS) + ")?", re.I)
 PLACEHOLDERS = {None: 0, "number": 1, "unit": 2, "name": 3}
 TYPE_BITS = 3
 
@@ -103,7 +107,7 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
         every = {width: Windows(width, hashes) for width in range(1, WIDTH + 1)}
         for rows, texts in grouped_texts(batches):
             widths = np.array([min(len(words), WIDTH) for words in texts])
-            for width in np.unique(widths[widths > 0]):
+            for width in np.unique(widths[widths >= LEAST_WORDS]):
                 own = np.flatnonzero(widths == width)
                 of_width = [texts[i] for i in own]
                 for found in searched_windows(every[width], of_width, *hashes.of_texts(of_width)):

@@ -41,16 +41,19 @@ def letters(text: str | None) -> str:
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """One dictionary per language from a bounded sample of rows (id, text, lang), the same in each run.
 
+    Each sampled text gives one piece of its words, from any place in it.
     The rows of a language are ranked by a hash of their id. Its rows are counted first, so that only
     those with low hashes, a few times the sample, meet in the task that ranks them.
     """
     place = F.xxhash64("id")
     order = Window.partitionBy("lang").orderBy(place, "id", "text")
-    usable = labelled.filter("lang is not null and text is not null").select(
-        "id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")
-    ).filter(F.col("text").rlike(r"\p{L}"))
+    usable = labelled.filter("lang is not null and text is not null").select("id", "lang", "text").filter(F.col("text").rlike(r"\p{L}"))
     sizes = usable.groupBy("lang").agg((F.lit(4.0 * SAMPLE_TEXTS) / F.count("*")).alias("share"))
     low = usable.join(F.broadcast(sizes), "lang").filter(place / 2.0**64 + 0.5 <= F.col("share"))
+    # A piece from anywhere in the text, chosen by another hash of the id.
+    words = F.trim(F.regexp_replace("text", r"[^\p{L}]+", " "))
+    begin = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1
+    low = low.withColumn("text", words).withColumn("text", F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)))
     sample = low.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_TEXTS)
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r.lang, r.place)):

@@ -103,6 +103,8 @@ def mix_sources(
     per_source.sort(key=lambda r: (r.source is None, r.source or ""))
     held = [r.source_size for r in per_source]
     targets = capped_shares(held, weights(len(held)), volume * sum(held), most)
+    # Blocks are small enough for the smallest source to come near its target too.
+    block = int(min([block, *(max(1, t // 4) for t in targets if t > 0)]))
     quotas = np.minimum(sainte_lague(targets, round(targets.sum() / block)), np.floor(most * np.array(held) / block))
     table = spark.createDataFrame(
         [(r.source, r.source_size, float(t), int(q)) for r, t, q in zip(per_source, targets, quotas)],

@@ -9,7 +9,6 @@ traced and checked against its source.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -28,6 +27,7 @@ BLOCKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|na
 TAGS = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+TEXT_TYPES = re.compile(r"\s*(text/|application/([\w.-]+\+)?(xml|json|xhtml|javascript))")
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -62,21 +62,42 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
-def decoded(payload: bytes, fields: dict[str, str]) -> str:
-    """The payload as text: transfer and content encodings undone as far as they hold, then the charset."""
+def inflated(payload: bytes) -> bytes:
+    """What can be decompressed of gzip, zlib or bare deflate data, also if they are damaged or cut off."""
+    for kind in (47, -15):
+        parts, rest = [], payload
+        try:
+            while rest:
+                stream = zlib.decompressobj(kind)
+                for i in range(0, len(rest), 4096):
+                    parts.append(stream.decompress(rest[i : i + 4096]))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return b""
+
+
+def decoded(payload: bytes, fields: dict[str, str]) -> str | None:
+    """The payload as text: transfer and content encodings undone as far as they hold, then the charset.
+
+    None if it is no text, such as an image, or has an encoding that is not known.
+    """
+    kind = fields.get("content-type", "").lower()
+    if kind and not TEXT_TYPES.match(kind):
+        return None
     if "chunked" in fields.get("transfer-encoding", "").lower():
         payload = unchunked(payload)
-    try:
-        if "gzip" in fields.get("content-encoding", "").lower():
-            payload = gzip.decompress(payload)
-        elif "deflate" in fields.get("content-encoding", "").lower():
-            payload = zlib.decompress(payload)
-    except (OSError, EOFError, zlib.error):
-        return ""
+    encoding = fields.get("content-encoding", "").lower()
+    if "gzip" in encoding or "deflate" in encoding:
+        payload = inflated(payload)
+    elif encoding not in ("", "identity") or b"\0" in payload[:1024] and "charset" not in kind:
+        return None
     named = CHARSET.search(fields.get("content-type", "").encode()) or CHARSET.search(payload[:2048])
     try:
         return payload.decode(named[1].decode() if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         return payload.decode("utf-8", "replace")
 
 
@@ -95,6 +116,8 @@ def write_record(fields: dict[str, str], block: bytes) -> bytes:
 def derivatives(record: bytes | None) -> list[tuple]:
     """The metadata and the conversion record of a response; nothing for any other record.
 
+    A response that carries no text has a metadata record only.
+
     Each is (kind, record id, refers to, address, date, payload digest, text, record).
     """
     version, warc, rest = split_headers(record or b"")
@@ -106,14 +129,17 @@ def derivatives(record: bytes | None) -> list[tuple]:
     source, address, date = (warc.get(x, "") for x in ("warc-record-id", "warc-target-uri", "warc-date"))
     carried = warc.get("warc-payload-digest") or digest(payload)
     page = decoded(payload, fields)
-    title = TITLE.search(page)
+    title = TITLE.search(page or "")
     notes = [("source-block-digest", warc.get("warc-block-digest") or digest(block)), ("source-payload-digest", carried)]
     notes += [("http-status", status)] + [(f"http-header-{name}", value) for name, value in fields.items()]
     notes += [("title", " ".join(html.unescape(title[1]).split()) if title else "")]
-    notes += [("outlink", html.unescape(link)) for link in LINKS.findall(page)]
+    notes += [("outlink", html.unescape(link)) for link in LINKS.findall(page or "")]
     about = "".join(f"{name}: {value}\r\n" for name, value in notes if value)
     made = []
-    for kind, form, text in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", page_text(page))):
+    forms = [("metadata", "application/warc-fields", about)]
+    if page is not None:
+        forms.append(("conversion", "text/plain; charset=utf-8", page_text(page)))
+    for kind, form, text in forms:
         name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {address} {date} {carried} {kind}')}>"
         head = {
             "WARC-Type": kind, "WARC-Record-ID": name, "WARC-Refers-To": source, "WARC-Target-URI": address,

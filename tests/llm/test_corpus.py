@@ -1,9 +1,13 @@
 """Mixing, sharding, decontamination, quality and archive derivatives."""
 
+import gzip
+import zlib
+
 import numpy as np
 import pytest
 
 from quarry.llm.decontamination import benchmark_matches
+from quarry.llm.language_id import language_samples
 from quarry.llm.mixing import capped_shares, document_mix, document_sizes, mix_sources, mixed_documents, sainte_lague
 from quarry.llm.quality_classifier import score_quality
 from quarry.llm.sharding import assign_shards, permute
@@ -130,3 +134,40 @@ def test_archive_derivatives_refer_to_their_response(spark):
         assert block[: int(fields["content-length"])].decode() == row.content
         assert fields["warc-block-digest"] == digest(row.content.encode()) and fields["warc-refers-to"] == "<urn:1>"
     assert derivatives(b"") == [] and page_text("") == ""
+
+
+def test_small_sources_come_near_their_target(spark):
+    rows = [(0, "a", 6, 0)] + [(i, "b", 500, 0) for i in range(1, 20)]
+    mix = mix_sources(spark.createDataFrame(rows, "id long, source string, size long, tie long")).toPandas()
+    assert mix.loc[mix["id"] == 0, ["target", "taken"]].to_numpy().tolist() == [[12, 12]]
+
+
+def test_values_in_words_and_with_units(spark):
+    """The questions are made up for the test; a one-word item stands in any text."""
+    item = "she walks 5km to the old mill and then buys thirteen eggs for her two sons there"
+    variant = "she walks 8km to the old mill and then buys fifteen eggs for her two sons there"
+    docs = spark.createDataFrame([(1, variant), (2, "Yes they said")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Yes")], "item_id long, text string")
+    assert [(r.doc_id, r.verbatim) for r in benchmark_matches(docs, items).collect()] == [(1, False)]
+
+
+@pytest.mark.parametrize("headers, payload, text", [
+    ("Content-Type: text/html; charset=idna", b"\xffa..b", "\N{REPLACEMENT CHARACTER}a..b"),
+    ("Content-Type: image/png", b"\x89PNG", None),
+    ("Content-Encoding: br", b"\x1b\x03", None),
+    ("Content-Encoding: deflate", zlib.compress(b"<p>bare")[2:-4], "bare"),
+    ("Content-Encoding: gzip", gzip.compress(b"<p>" + b"cut off " * 400)[:-9], "cut off"),
+    ("Content-Encoding: gzip", gzip.compress(b"<p>one ") + gzip.compress(b"two"), "one two"),
+])
+def test_responses_in_odd_encodings(headers, payload, text):
+    """The responses are made up for the test."""
+    http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload
+    made = derivatives(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n" + http)
+    assert made[0][0] == "metadata" and [r[6][: len(text)] for r in made[1:]] == [text] if text else len(made) == 1
+
+
+def test_language_samples_come_from_anywhere(spark):
+    """Texts that open with a long number still teach their language."""
+    rows = spark.createDataFrame([(i, "7" * 500 + " " + ("der und die " if i % 2 else "the and of ") * 80, "de" if i % 2 else "en") for i in range(40)], "id long, text string, lang string")
+    samples = language_samples(rows)
+    assert set(samples) == {"de", "en"} and b"und" in samples["de"] and b"the" in samples["en"] and b"7" not in samples["en"]
