@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import read_corpus_table, shipped_file
 
 # Words remembered with their ids, and the longest such word: together they bound a task's memory.
-MAX_WORDS, MAX_WORD_CHARS = 300_000, 64
+MAX_WORDS, MAX_WORD_CHARS = 150_000, 64
 NONE = 0xFFFFFFFF
 # All characters, and how this family of tokenizers cuts a text into words; {l} and {n} stand for letters and numbers.
 EVERY = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
@@ -68,29 +68,43 @@ class WordCutter:
         return (self.exact if exact else self.usual).findall(text)
 
 
-class BytePairCoder(dict):
-    """Texts to token ids and back, for a byte-level tokenizer file of the tokenizers library.
-
-    As a dictionary it maps words to their packed ids and fills itself on first use.
-    """
+class Vocabulary:
+    """The tokens of a byte-level tokenizer file, which is all that decoding needs."""
 
-    def __init__(self, tokenizer: bytes, letters: tuple, numbers: tuple):
+    def __init__(self, tokenizer: bytes):
         from tokenizers import pre_tokenizers
 
         spec = json.loads(tokenizer)
         # The file writes bytes as letters: printable ones as themselves, the others from U+0100 on.
         alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
         hidden = sorted(set(map(chr, range(256))) - set(alphabet))
-        plain = str.maketrans(dict(zip((c for c in alphabet if ord(c) > 255), hidden)))
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {(a.translate(plain), b.translate(plain)): i for i, (a, b) in enumerate(pairs)}
-        self.tokens = {i: t.translate(plain) for t, i in spec["model"]["vocab"].items()}
-        self.bytes_of = {i: t.encode("latin-1") for i, t in self.tokens.items()}
-        self.special = {t["content"]: array("I", [t["id"]]).tobytes() for t in spec["added_tokens"]}
-        self.bytes_of |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        self.plain = str.maketrans(dict(zip((c for c in alphabet if ord(c) > 255), hidden)))
+        self.merges = spec["model"]["merges"]
+        self.tokens = {i: t.translate(self.plain) for t, i in spec["model"]["vocab"].items()}
+        self.added = spec["added_tokens"]
+        self.bytes_of = {i: t.encode("latin-1") for i, t in self.tokens.items()} | {t["id"]: t["content"].encode() for t in self.added}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
+        known = (self.bytes_of.get(i, b"") for i in np.frombuffer(ids, dtype="<u4").tolist())
+        return b"".join(known).decode("utf-8", "replace")
+
+
+class BytePairCoder(dict):
+    """Texts to token ids, for a byte-level tokenizer file of the tokenizers library.
+
+    As a dictionary it maps words to their packed ids and fills itself on first use.
+    """
+
+    def __init__(self, tokenizer: bytes, letters: tuple, numbers: tuple):
+        known = Vocabulary(tokenizer)
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in known.merges)
+        self.ranks = {(a.translate(known.plain), b.translate(known.plain)): i for i, (a, b) in enumerate(pairs)}
+        self.tokens = known.tokens
+        self.special = {t["content"]: array("I", [t["id"]]).tobytes() for t in known.added}
         if len({t for t in self.tokens.values() if len(t) == 1}) < 256:
             raise ValueError("the vocabulary lacks single bytes")
-        if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+        if any(t[k] for t in known.added for k in ("single_word", "lstrip", "rstrip")):
             raise ValueError("special tokens that take in their surroundings are not supported")
         self.endings = ahocorasick.Automaton()
         for i, token in self.tokens.items():
@@ -173,11 +187,6 @@ class BytePairCoder(dict):
         words = (self.special[part] if i % 2 else b"".join(map(self.__getitem__, self.cut(part))) for i, part in enumerate(parts))
         return b"".join(words)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
-        known = (self.bytes_of.get(i, b"") for i in np.frombuffer(ids, dtype="<u4").tolist())
-        return b"".join(known).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def load_coder(tokenizer: bytes, letters: tuple, numbers: tuple) -> BytePairCoder:
@@ -185,6 +194,11 @@ def load_coder(tokenizer: bytes, letters: tuple, numbers: tuple) -> BytePairCode
     return BytePairCoder(tokenizer, letters, numbers)
 
 
+@lru_cache(maxsize=2)
+def load_vocabulary(tokenizer: bytes) -> Vocabulary:
+    return Vocabulary(tokenizer)
+
+
 class TokenColumns:
     """Column functions that encode and decode with one tokenizer file."""
 
@@ -210,13 +224,13 @@ class TokenColumns:
 
     def text(self, ids: Column) -> Column:
         """The text of packed token ids, special tokens included; unknown ids are left out, null gives ''."""
-        file, runs = self.file, self.runs
+        file = self.file
 
         @F.pandas_udf("string")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            coder = load_coder(file.value, *runs)
+            vocabulary = load_vocabulary(file.value)
             for packed in batches:
-                yield packed.map(coder.decode)
+                yield packed.map(vocabulary.decode)
 
         return decode(F.coalesce(ids, F.lit(b"")))
 

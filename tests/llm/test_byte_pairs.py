@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.byte_pairs import BytePairCoder, TokenColumns, character_runs, encode_documents
+from quarry.llm.byte_pairs import BytePairCoder, TokenColumns, Vocabulary, character_runs, encode_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -23,7 +23,13 @@ def coder():
         return BytePairCoder(file.read(), character_runs("L"), character_runs("N"))
 
 
-def test_ids_and_texts_equal_the_library(coder):
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(PATH, "rb") as file:
+        return Vocabulary(file.read())
+
+
+def test_ids_and_texts_equal_the_library(coder, vocabulary):
     library, draw = Tokenizer.from_file(PATH), random.Random(1)
     letters = "aeinrst  '\n.,0189ÄßéЖ中🙂́​<|>" + "Ⱟ꟎\U00010940"
     made_up = ["".join(draw.choices(letters, k=draw.randrange(60))) for _ in range(3000)]
@@ -31,14 +37,14 @@ def test_ids_and_texts_equal_the_library(coder):
         ids = library.encode(text, add_special_tokens=False).ids
         packed = coder.encode(text)
         assert packed == struct.pack(f"<{len(ids)}I", *ids), text
-        assert coder.decode(packed) == library.decode(ids, skip_special_tokens=False) == text
+        assert vocabulary.decode(packed) == library.decode(ids, skip_special_tokens=False) == text
 
 
-def test_any_ids_decode_as_in_the_library(coder):
+def test_any_ids_decode_as_in_the_library(vocabulary):
     library, draw = Tokenizer.from_file(PATH), random.Random(2)
     for _ in range(500):
         ids = [draw.randrange(50_300) for _ in range(8)]
-        assert coder.decode(struct.pack("<8I", *ids)) == library.decode(ids, skip_special_tokens=False)
+        assert vocabulary.decode(struct.pack("<8I", *ids)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_columns_handle_odd_rows(spark):
