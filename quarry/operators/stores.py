@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.calendar import week_of_year
+from quarry.functions.calendar import week_of_year, year_week
 from quarry.operators.relational import sized_broadcast
 from quarry.operators.retail import distinct_sale_lines
 from quarry.session import cut_lineage
@@ -87,3 +87,30 @@ def store_range_overlap(sales: DataFrame, max_broadcast_stores: int = 2_000) ->
     )
     either = F.size("shared") + F.size("only_a") + F.size("only_b")
     return compared.withColumn("n_either", either.cast("long")).withColumn("overlap", F.size("shared") / F.col("n_either"))
+
+
+def week_before(yyyyww: Column) -> Column:
+    """The key of the calendar week before: the last week of the old year comes before week 1."""
+    last_day = F.make_date(F.floor(yyyyww / 100).cast("int") - 1, F.lit(12), F.lit(31))
+    return F.when(yyyyww % 100 > 1, yyyyww - 1).otherwise(year_week(last_day))
+
+
+def weekly_bestseller_moves(sales: DataFrame, k: int = 10) -> DataFrame:
+    """Each store's ``k`` best-selling items per week beside the week before.
+
+    ``previous_places`` says where each item stood then, ``entered`` and ``dropped`` which items are new or gone.
+    """
+    sold = distinct_sale_lines(sales.filter((F.col("unit_sales") > 0) & ~F.isnan("unit_sales")), ["id", "date", "store_nbr", "item_nbr", "unit_sales"])
+    units = sold.groupBy(year_week("date").alias("yyyyww"), "store_nbr", "item_nbr").agg(F.round(F.sum("unit_sales"), 3).alias("units"))
+    best_first = Window.partitionBy("yyyyww", "store_nbr").orderBy(F.desc("units"), "item_nbr")
+    top = units.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") <= k)
+    places = F.array_sort(F.collect_list(F.struct("place", "item_nbr")))
+    lists = top.groupBy("yyyyww", "store_nbr").agg(F.transform(places, lambda x: x["item_nbr"]).alias("bestsellers"))
+    weeks = Window.partitionBy("store_nbr").orderBy("yyyyww")
+    follows = F.lag("yyyyww").over(weeks) == week_before(F.col("yyyyww"))
+    both = lists.withColumn("previous", F.when(follows, F.lag("bestsellers").over(weeks)).otherwise(F.array().cast("array<bigint>")))
+    place = F.transform("bestsellers", lambda item: F.nullif(F.array_position(F.col("previous"), item).cast("int"), F.lit(0)))
+    return both.select(
+        "yyyyww", "store_nbr", "bestsellers", place.alias("previous_places"),
+        F.array_except("bestsellers", "previous").alias("entered"), F.array_except("previous", "bestsellers").alias("dropped"),
+    )

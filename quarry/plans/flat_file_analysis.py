@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import profiling as P
+from quarry.operators.encoding import cap
+from quarry.operators.quantiles import quantiles
 from quarry.operators.regression import ols_table, univariate_fits
 from quarry.operators.retail import FLAT_COLUMNS, FLAT_KEY, HOLIDAY_COLUMNS, SEGMENT_COLUMNS, segment
 from quarry.plans.retail import build_flat_file
@@ -126,3 +128,28 @@ def segment_export(spark: SparkSession, tables_dir: str, family: str = "SEAFOOD"
     write_csv(rows, path)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields])
     return read_csv(spark, path, schema).select(*SEGMENT_COLUMNS)
+
+
+# Categorical features whose levels are compared, and counters whose highest counts are taken together.
+LEVEL_FEATURES = [
+    "ww", "store_nbr", "item_nbr", "onpromotion", "item_family", "item_class", "perishable_item", "city", "state",
+    "store_type", "store_cluster", *HOLIDAY_COLUMNS, "eq_impact",
+]
+CAPS = {"national_ecuador_weekly_additionals": 2, "national_ecuador_weekly_events": 3}
+EARTHQUAKE_WEEKS = (201616, 201619)
+
+
+def sales_by_feature_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of log weekly sales at every level of every categorical feature; null is a level too."""
+    flat = build_flat_file(Tables(spark, tables_dir)).withColumn("eq_impact", F.col("yyyyww").between(*EARTHQUAKE_WEEKS).cast("int"))
+    flat = flat.withColumns({c: cap(c, most) for c, most in CAPS.items()})
+    levels = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in LEVEL_FEATURES])
+    # Nulls get a key that no text has, so that they can be joined.
+    key = F.when(F.col("level").isNull(), "").otherwise(F.concat(F.lit("="), F.col("level")))
+    rows = cut_lineage(flat.select(F.log1p("weekly_sales").alias("y"), *[c for c in LEVEL_FEATURES]))
+    rows = rows.select("y", F.inline(levels)).withColumn("key", key)
+    sums = rows.groupBy("feature", "key").agg(
+        F.first("level").alias("level"), F.count(F.lit(1)).alias("rows"), F.avg("y").alias("mean"), F.min("y").alias("min"), F.max("y").alias("max"))
+    quarters = quantiles(rows, "y", [0.25, 0.5, 0.75], ["feature", "key"], names=["q1", "median", "q3"]).drop("n")
+    return sums.join(quarters, ["feature", "key"], "left").select(
+        "feature", "level", F.col("rows").alias("n"), "mean", "min", "q1", "median", "q3", "max")

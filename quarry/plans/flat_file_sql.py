@@ -105,3 +105,17 @@ REFERENCE_SQL = {
     "flat_file_missing_flags": FLAT_FILE_MISSING_FLAGS_SQL,
     "daily_sales_profile": DAILY_SALES_PROFILE_SQL,
 }
+
+_LEVEL_FEATURES = [c for c in _ALL if c not in ("yyyyww", "weekly_sales", "weekly_returns", "weekly_transactions") and not c.startswith("oil")]
+
+SALES_BY_FEATURE_LEVEL_SQL = f"""
+WITH flat AS (
+  SELECT * REPLACE (
+    CASE WHEN national_ecuador_weekly_additionals > 2 THEN 2 ELSE national_ecuador_weekly_additionals END AS national_ecuador_weekly_additionals,
+    CASE WHEN national_ecuador_weekly_events > 3 THEN 3 ELSE national_ecuador_weekly_events END AS national_ecuador_weekly_events
+  ), CASE WHEN yyyyww BETWEEN 201616 AND 201619 THEN 1 ELSE 0 END AS eq_impact FROM ({WEEKLY_FLAT_FILE_SQL})
+), l AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS level, ln(1 + weekly_sales) AS y FROM flat" for c in [*_LEVEL_FEATURES, "eq_impact"])})
+SELECT feature, level, count(*) AS n, avg(y) AS mean, min(y) AS min, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median,
+  quantile_cont(y, 0.75) AS q3, max(y) AS max
+FROM l GROUP BY feature, level
+"""

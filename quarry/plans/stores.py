@@ -18,6 +18,35 @@ def store_range_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.store_range_overlap(Tables(spark, tables_dir).daily_sales)
 
 
+def weekly_bestseller_moves(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Best-selling items per store and week, with what entered, dropped out or changed place."""
+    return stores.weekly_bestseller_moves(Tables(spark, tables_dir).daily_sales, k)
+
+
+WEEKLY_BESTSELLER_MOVES_SQL = """
+WITH days AS (
+  SELECT DISTINCT id, store_nbr, item_nbr, unit_sales, year(date) AS y,
+    (dayofyear(date) + dayofweek(date_trunc('year', date)) - 1) // 7 + 1 AS ww
+  FROM daily_sales WHERE unit_sales > 0 AND NOT isnan(unit_sales)
+), units AS (SELECT y, ww, store_nbr, item_nbr, round(sum(unit_sales), 3) AS units FROM days GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY y, ww, store_nbr ORDER BY units DESC, item_nbr) AS place FROM units
+), lists AS (SELECT y, ww, store_nbr, list(item_nbr ORDER BY place) AS best FROM placed WHERE place <= 10 GROUP BY ALL
+), ends AS (
+  SELECT y, (dayofyear(make_date(y, 12, 31)) + dayofweek(make_date(y, 1, 1)) - 1) // 7 + 1 AS last_ww
+  FROM (SELECT DISTINCT unnest([y - 1, y]) AS y FROM lists)
+), paired AS (
+  SELECT a.*, coalesce(b.best, []) AS previous FROM lists a LEFT JOIN ends e ON e.y = a.y - 1
+  LEFT JOIN lists b ON b.store_nbr = a.store_nbr
+    AND ((a.ww > 1 AND b.y = a.y AND b.ww = a.ww - 1) OR (a.ww = 1 AND b.y = a.y - 1 AND b.ww = e.last_ww))
+)
+SELECT CAST(y * 100 + ww AS INTEGER) AS yyyyww, store_nbr, best AS bestsellers,
+  list_transform(best, lambda x: CAST(nullif(list_position(previous, x), 0) AS INTEGER)) AS previous_places,
+  list_filter(best, lambda x: NOT list_contains(previous, x)) AS entered,
+  list_filter(previous, lambda x: NOT list_contains(best, x)) AS dropped
+FROM paired
+"""
+
 STORE_YEAR_OVER_YEAR_SQL = """
 WITH lines AS (
   SELECT DISTINCT id, store_nbr, year(date) AS year, unit_sales,

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from quarry.operators import stores as S
-from quarry.plans import cleaning, college, college_sql, stores
+from quarry.plans import cleaning, college, college_sql, flat_file_analysis, flat_file_sql, passengers, stores
 from quarry.sources.sinks import declare_table, insert_select
 from quarry.sources.tables import SCHEMAS, table_path
 from tests.oracle import assert_same_rows
@@ -13,6 +13,8 @@ from tests.oracle import assert_same_rows
 JOBS = [
     (stores.store_year_over_year, stores.STORE_YEAR_OVER_YEAR_SQL),
     (stores.store_range_overlap, stores.STORE_RANGE_OVERLAP_SQL),
+    (stores.weekly_bestseller_moves, stores.WEEKLY_BESTSELLER_MOVES_SQL),
+    (flat_file_analysis.sales_by_feature_level, flat_file_sql.SALES_BY_FEATURE_LEVEL_SQL),
     (cleaning.raw_tables_null_cleanup, cleaning.RAW_TABLES_NULL_CLEANUP_SQL),
     (college.student_average_load, college_sql.STUDENT_AVERAGE_LOAD_SQL),
 ]
@@ -68,3 +70,32 @@ def test_every_two_stores_once(spark):
     lines = spark.createDataFrame([(i, day, *x) for i, x in enumerate(sold)], SALES)
     found = sorted(tuple(r) for r in S.store_range_overlap(lines).collect())
     assert found == [(1, 2, [8], [7], [9], 3, 1 / 3), (1, 3, [], [7, 8], [5], 3, 0.0), (2, 3, [], [8, 9], [5], 3, 0.0)]
+
+
+def test_bestsellers_beside_the_week_before(spark):
+    """Items 8, 5, 7 in the last week of 2015, then 7, 8, 9 in the first of 2016, and nothing comparable later."""
+    weeks = [(dt.date(2015, 12, 31), (8, 5, 7)), (dt.date(2016, 1, 1), (7, 8, 9)), (dt.date(2016, 2, 1), (7,))]
+    lines = [(day.toordinal() * 10 + i, day, 1, item, 9.0 - i) for day, items in weeks for i, item in enumerate(items)]
+    found = [tuple(r)[2:] for r in S.weekly_bestseller_moves(spark.createDataFrame(lines, SALES)).orderBy("yyyyww").collect()]
+    assert found == [([8, 5, 7], [None] * 3, [8, 5, 7], []), ([7, 8, 9], [3, 1, None], [9], [5]), ([7], [None], [7], [])]
+
+
+def test_table_one_matches_the_passengers(spark, odd_dir):
+    p = spark.read.parquet(f"{odd_dir}/passengers.parquet").distinct().toPandas()
+    table = passengers.passenger_table_one(spark, odd_dir).toPandas().set_index(["variable", "survived"])
+    for survived, group in p.groupby("survived"):
+        age = table.loc[("age", survived)].iloc[0]
+        assert (age["n"], age["missing"]) == (group["age"].count(), group["age"].isna().sum())
+        assert [age["mean"], age["sd"], age["median"]] == pytest.approx([group["age"].mean(), group["age"].std(), group["age"].median()])
+        sexes = table.loc[("sex", survived)].set_index("level")
+        assert sexes["n"].to_dict() == group["sex"].value_counts().to_dict() and sexes["pct"].sum() == pytest.approx(100, abs=0.2)
+
+
+def test_dummies_leave_out_the_rarest_level(spark, odd_dir):
+    p = spark.read.parquet(f"{odd_dir}/passengers.parquet").distinct().toPandas()
+    rows = passengers.passenger_dummies(spark, odd_dir).toPandas().set_index("passenger_id")
+    for c in ("sex", "pclass", "embarked"):
+        counts = p[c].value_counts()
+        kept = sorted(f"{c}_{str(level).lower()}" for level in counts.index if level != min(counts.index, key=lambda x: (counts[x], x)))
+        assert c not in rows and sorted(x for x in rows if x.startswith(f"{c}_")) == kept
+        assert rows[kept].sum().to_dict() == {name: counts[next(x for x in counts.index if name == f"{c}_{str(x).lower()}")] for name in kept}
