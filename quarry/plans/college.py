@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as X
 from quarry.operators import college as C
 from quarry.operators.levels import distinct_levels
+from quarry.operators.rater_effects import adjusted_teacher_means
 from quarry.sources.files import load_college_tables
 from quarry.sources.sinks import create_view, declare_table, insert_select, write_table
 from quarry.sources.tables import Tables
@@ -198,3 +199,12 @@ def contact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_name_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """String features of student names."""
     return X.name_features(Tables(spark, tables_dir).students)
+
+
+def teacher_adjusted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teachers' mean grades, plain and adjusted for how strong their students are."""
+    tables = Tables(spark, tables_dir)
+    known = tables.enrolments.filter(F.abs("degree") < float("inf")).distinct()
+    courses = tables.courses.filter("teacher_id is not null").select("course_id", "teacher_id").distinct()
+    grades = known.join(courses, "course_id").select(F.col("student_id").alias("student"), F.col("teacher_id").alias("teacher"), "degree")
+    return adjusted_teacher_means(grades)

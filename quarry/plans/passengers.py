@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import word_frequency
@@ -10,6 +10,7 @@ from quarry.operators import cohorts as K
 from quarry.operators import encoding as E
 from quarry.operators import profiling as P
 from quarry.operators.levels import distinct_levels
+from quarry.operators.outcome_model import held_out_probability
 from quarry.operators.relational import union_all
 from quarry.session import output_path
 from quarry.sources.sinks import route_rows, write_routed_csv, write_table
@@ -213,3 +214,31 @@ def fare_min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare and age scaled to [0, 1] by their minimum and maximum."""
     p = _passengers(spark, tables_dir).select("passenger_id", "fare", "age")
     return E.min_max_scale(p, ["fare", "age"]).select("passenger_id", "fare_scaled", "age_scaled")
+
+
+def survival_traits() -> list[Column]:
+    """What the survival model knows of a passenger, as yes/no columns."""
+    age, fare, family = F.col("age"), F.col("fare"), F.col("sib_sp") + F.col("parch")
+    title, third = K.title_of("name"), F.col("pclass") == 3
+    return [
+        *[F.col(c) == level for c, levels in ONE_HOT_LEVELS.items() for level in levels],
+        *[title == t for t in K.TITLES],
+        age.isNull(), age < 6, age < 13, age < 18, age >= 35, age >= 60,
+        family == 0, family > 3, fare == 0, *[fare >= f for f in (8, 16, 32, 64)],
+        F.col("cabin").isNotNull(), third & (F.col("sex") == "female"), third & (age < 13),
+    ]
+
+
+def passenger_survival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each passenger's chance of survival from all studied traits, by a model fitted on other passengers.
+
+    Writes the share of right guesses per fold, beside that of always guessing the commoner outcome, as table
+    ``passenger_survival_folds``.
+    """
+    fold = F.pmod(F.xxhash64("passenger_id"), F.lit(5)).cast("int") + 1
+    scored = held_out_probability(_passengers(spark, tables_dir), OUTCOME, survival_traits(), fold)
+    scored = write_table(scored.select("passenger_id", "fold", OUTCOME, "probability"), "passenger_survival_model")
+    right = ((F.col("probability") > 0.5).cast("int") == F.col(OUTCOME)).cast("double")
+    rate = F.avg(OUTCOME)
+    write_table(scored.groupBy("fold").agg(F.avg(right).alias("right"), F.greatest(rate, 1 - rate).alias("commoner")), "passenger_survival_folds")
+    return scored
