@@ -4,7 +4,8 @@ The prefix array of a text holds the hash of each of its beginnings, modulo a pr
 span follows from two entries, so two spans are compared in constant time and the longest common
 extension of two positions is found by binary search. A fingerprint keeps the hash of the whole text
 and the smallest hashes among its spans of fixed length; two fingerprints tell what share of spans
-their texts have in common, wherever these stand.
+their texts have in common, wherever these stand. Short texts also keep hashes of shorter spans, by which
+they are compared with each other.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from quarry.llm.corpus import numbered, read_corpus_table
 # Two primes below 2**31, each with a base, so that products fit in 64 bits.
 MODULI = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_299_709_003))
 SPAN_CHARS = 24
+# Texts below the first length also keep spans of the second one.
+SHORT_TEXT, SHORT_SPAN_CHARS = 96, 4
 KEPT_HASHES = 64
 # Documents that one task pairs with their successors at a time.
 RUN_DOCUMENTS = 5_000
@@ -88,27 +91,38 @@ def smallest(hashes: np.ndarray, number: int) -> np.ndarray:
     return np.unique(hashes)[:number]
 
 
+def kept_spans(prefixes: PrefixHashes, width: int) -> str:
+    """The smallest hashes of the spans of one width, 8 hex digits each; a shorter text is one span."""
+    width = min(width, prefixes.size)
+    begin = np.arange(prefixes.size - width + 1)
+    hashes = prefixes.spans(begin, begin + width) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return smallest(hashes, KEPT_HASHES).astype(">u4").tobytes().hex()
+
+
 def fingerprint(prefixes: PrefixHashes) -> str:
-    """Hex digits: 16 for the whole text, then 8 for each kept span hash. An empty text gives 16 zeros."""
+    """Hex digits: 16 for the whole text, then 8 for each kept span hash. An empty text gives 16 zeros.
+
+    In short texts a hyphen follows, and then the hashes of shorter spans.
+    """
     size = prefixes.size
     if not size:
         return "0" * 16
     whole = "".join(f"{int(prefixes.spans(0, size, i)):08x}" for i in range(2))
-    width = min(SPAN_CHARS, size)
-    begin = np.arange(size - width + 1)
-    hashes = prefixes.spans(begin, begin + width)
-    hashes = hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    return whole + smallest(hashes, KEPT_HASHES).astype(">u4").tobytes().hex()
+    short = "-" + kept_spans(prefixes, SHORT_SPAN_CHARS) if size < SHORT_TEXT else ""
+    return whole + kept_spans(prefixes, SPAN_CHARS) + short
 
 
 def likeness(one: str, other: str) -> float:
     """The share of spans that two fingerprinted texts have in common, from 0 to 1 for equal texts.
 
-    Estimated from the smallest hashes of both together; a text of which half was replaced is at 0.5.
+    Estimated from the smallest hashes of both together; a text of which half was replaced is at 0.5. Texts
+    of less than seven characters with a replaced half share no span.
     """
     if one == other:
         return 1.0
-    a, b = ({x[i : i + 8] for i in range(16, len(x), 8)} for x in (one, other))
+    kept = [x[16:].split("-") for x in (one, other)]
+    which = min(map(len, kept)) - 1
+    a, b = ({x[which][i : i + 8] for i in range(0, len(x[which]), 8)} for x in kept)
     union = sorted(a | b)[:KEPT_HASHES]
     if not a or not b:
         return 0.0

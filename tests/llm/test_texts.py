@@ -116,6 +116,17 @@ def test_fingerprints_follow_the_next_document(docs):
     assert found[5].near_edited > 0.3 > found[5].near_next
 
 
+def test_short_texts_are_like_their_edited_form(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n)) for n in range(8, 130)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in compare_fingerprints(docs).collect():
+        span = 4 if r.n_chars < 96 else 24
+        unchanged = (r.n_chars - r.n_chars // 2 - span + 1) / (r.n_chars - span + 1)
+        assert r.near_edited > unchanged - 0.12 and r.near_edited > 0.1 > r.near_next
+
+
 def test_languages_on_held_out_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, sf_small).filter("held_out").join(docs.filter("lang is not null"), "doc_id").toPandas()
