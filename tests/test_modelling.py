@@ -1,3 +1,6 @@
+import datetime as dt
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -204,6 +207,25 @@ def test_model_table_encodes_items_weeks_and_states(spark, sf_tiny):
         assert own and (rows[own].sum(axis=1) == 1).all()
 
 
+def test_model_table_takes_spellings_of_a_city_together(spark, monkeypatch, tmp_path):
+    """Made-up shops; columns that differ in case only could not be written."""
+    from quarry.operators.retail import SEGMENT_COLUMNS
+
+    types = {"city": "string", "state": "string", "onpromotion": "boolean", "weekly_sales": "double", "weekly_returns": "double"}
+    cities = ["Quito", "QUITO", "Quito ", "Ambato"]
+    shop = [{c: 1 for c in SEGMENT_COLUMNS if c not in types} | {"store_nbr": i, "yyyyww": 201601, "city": city, "state": city, "weekly_sales": 2.0}
+            for i, city in enumerate(cities)]
+    schema = ", ".join(f"{c} {types.get(c, 'int')}" for c in SEGMENT_COLUMNS)
+    flat = spark.createDataFrame([tuple(r.get(c) for c in SEGMENT_COLUMNS) for r in shop], schema)
+    oil = spark.createDataFrame([(dt.date(2016, 1, 1), 40.0)], "date date, dcoilwtico double")
+    monkeypatch.setattr(P, "Tables", lambda *_: SimpleNamespace(oil_prices=oil))
+    monkeypatch.setattr(P, "build_flat_file", lambda _: flat)
+    monkeypatch.setattr(P, "segment", lambda rows, _: rows)
+    P.model_table_prep(spark, "").write.parquet(str(tmp_path / "table"))
+    rows = spark.read.parquet(str(tmp_path / "table")).orderBy("store_nbr").collect()
+    assert [(r.city_quito, r.city_ambato, r.state_quito) for r in rows] == [(1, 0, 1)] * 3 + [(0, 1, 0)]
+
+
 def test_nearest_neighbour_on_the_leaderboard_uses_every_feature(spark, monkeypatch):
     """The target follows a feature that is one of many."""
     rows = spark.range(400).select(
