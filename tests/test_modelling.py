@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import models as M
 from quarry.operators import selection as S
 from quarry.operators.neighbours import knn_regress
+from quarry.operators.regression import gram_statistics
 from quarry.plans import modelling as P
 
 
@@ -226,6 +227,13 @@ def test_model_table_takes_spellings_of_a_city_together(spark, monkeypatch, tmp_
     assert [(r.city_quito, r.city_ambato, r.state_quito) for r in rows] == [(1, 0, 1)] * 3 + [(0, 1, 0)]
 
 
+def test_incomplete_rows_take_no_part_in_least_squares(spark):
+    rows = [(float(i), 2.0 * i, 0.1) for i in range(20)] + [(None, 1.0, 0.1), (float("nan"), 5.0, 0.1), (3.0, None, 0.3)]
+    n, means, s = gram_statistics(spark.createDataFrame(rows, "x double, y double, c double"), ["x", "y", "c"])
+    assert n == 20 and means == pytest.approx([9.5, 19.0, 0.1])
+    assert s[:2, :2].ravel() == pytest.approx([665.0, 1330.0, 1330.0, 2660.0]) and not s[2].any()
+
+
 def test_nearest_neighbour_on_the_leaderboard_uses_every_feature(spark, monkeypatch):
     """The target follows a feature that is one of many."""
     rows = spark.range(400).select(
