@@ -26,6 +26,8 @@ SALES_GRAIN = ["yyyyww", "ww", "store_nbr", "item_nbr", "onpromotion"]
 LINE_COLUMNS = "id long, ww int, store_nbr long, item_nbr long, onpromotion boolean, unit_sales double, part string, yyyyww int"
 WEEK_COLUMNS = ("ww int, store_nbr long, item_nbr long, onpromotion boolean, sold double, returned double, lines long, valued long, "
                 "part string, yyyyww int")
+# Size of the files that one micro-batch of a backlog takes in.
+BATCH_BYTES = 2 * 1024**3
 COMMIT_COLUMNS = "number int, batch string, part string, contents array<string>, own_weeks array<int>, weeks array<int>"
 
 
@@ -125,11 +127,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def _file_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table as a stream of files: ``<name>.parquet`` may be one file or a folder that keeps
-    receiving new files (each new file is picked up by a later micro-batch)."""
+    receiving new files, which later micro-batches pick up.
+
+    Every micro-batch has a cost of its own, so files are taken together up to ``BATCH_BYTES``.
+    """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

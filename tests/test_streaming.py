@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -141,3 +142,12 @@ def test_streams_start_afresh_when_their_input_was_rewritten(spark, tmp_path):
         for _ in range(2):
             assert [r.lines for r in W.weekly_sales_stream(spark, str(tmp_path)).collect()] == [n]
             assert [r.weekly_transactions for r in W.weekly_traffic_stream(spark, str(tmp_path)).collect()] == [n]
+
+
+def test_streams_take_many_small_files_together(spark, tmp_path):
+    """A micro-batch for every file would make a backlog of small files endless."""
+    _sales(spark, [(i, 4, 1.0, 4) for i in range(40)]).repartition(8).write.parquet(str(tmp_path / "daily_sales.parquet"))
+    assert [r.lines for r in W.weekly_sales_stream(spark, str(tmp_path)).collect()] == [40]
+    for name in ("weekly_sales",):
+        progress = W.output_path(spark, "streams", name, W._tag(str(tmp_path)), "0", "progress", "commits")
+        assert [f.name for f in Path(progress.removeprefix("file:")).iterdir() if f.name.isdigit()] == ["0"]
