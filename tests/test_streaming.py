@@ -147,7 +147,11 @@ def test_streams_start_afresh_when_their_input_was_rewritten(spark, tmp_path):
 def test_streams_take_many_small_files_together(spark, tmp_path):
     """A micro-batch for every file would make a backlog of small files endless."""
     _sales(spark, [(i, 4, 1.0, 4) for i in range(40)]).repartition(8).write.parquet(str(tmp_path / "daily_sales.parquet"))
+    days = spark.range(1, 9).select(F.make_date(F.lit(2016), F.lit(5), F.col("id").cast("int")).alias("date"), F.lit(1).cast("long").alias("store_nbr"),
+                                    F.lit(3).alias("transactions"))
+    days.repartition(8).write.parquet(str(tmp_path / "store_traffic.parquet"))
     assert [r.lines for r in W.weekly_sales_stream(spark, str(tmp_path)).collect()] == [40]
-    for name in ("weekly_sales",):
+    assert sum(r.weekly_transactions for r in W.weekly_traffic_stream(spark, str(tmp_path)).collect()) == 24
+    for name in ("weekly_sales", "weekly_traffic"):
         progress = W.output_path(spark, "streams", name, W._tag(str(tmp_path)), "0", "progress", "commits")
         assert [f.name for f in Path(progress.removeprefix("file:")).iterdir() if f.name.isdigit()] == ["0"]
