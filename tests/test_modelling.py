@@ -227,6 +227,17 @@ def test_model_table_takes_spellings_of_a_city_together(spark, monkeypatch, tmp_
     assert [(r.city_quito, r.city_ambato, r.state_quito) for r in rows] == [(1, 0, 1)] * 3 + [(0, 1, 0)]
 
 
+def test_rows_alike_to_every_tree_are_fitted_as_one(spark, monkeypatch):
+    """The fitted rows do not grow with the number of rows, and copies of all rows change no importance."""
+    df = spark.range(400).select((F.col("id") % 5).alias("a"), (F.col("id") % 3).alias("b"), (F.col("id") % 5 + F.col("id") / 1000).alias("y"))
+    sizes, fit = [], S.GBTRegressor.fit
+    monkeypatch.setattr(S.GBTRegressor, "fit", lambda self, rows: (sizes.append(rows.count()), fit(self, rows))[1])
+    once, thrice = ([tuple(r) for r in S.boosting_importance_selection(spark, rows, "y", ["a", "b"], rounds=3).collect()]
+                    for rows in (df, df.union(df).union(df)))
+    assert sizes == [15, 15]
+    assert [r[1] for r in once] == pytest.approx([r[1] for r in thrice]) and once[0][2] and not once[1][2]
+
+
 def test_incomplete_rows_take_no_part_in_least_squares(spark):
     rows = [(float(i), 2.0 * i, 0.1) for i in range(20)] + [(None, 1.0, 0.1), (float("nan"), 5.0, 0.1), (3.0, None, 0.3)]
     n, means, s = gram_statistics(spark.createDataFrame(rows, "x double, y double, c double"), ["x", "y", "c"])
