@@ -4,11 +4,11 @@ Definition: over the n non-null values of a group sorted ascending (0-based), th
 probability p sits at position h = p*(n-1); with k = floor(h) it is x[k] + (h-k)*(x[k+1]-x[k]).
 (Q1 of 1, 2, 4, 10 is 1.75.)
 
-Spark's exact ``percentile`` keeps every distinct value of a group in memory, which is fine for
-small groups but not for a group holding a third of a 100 TB table. So:
+Values repeat, so one pass counts how often each value occurs in each group, and the quantiles follow from
+these counts. Spark's exact ``percentile`` keeps every distinct value of a group in memory, which is fine for
+most groups but not for a group with hundreds of millions of different values. So:
 
-* groups with at most ``small_group`` rows (default one million) use ``percentile`` directly,
-  which holds at most that many distinct values per group;
+* groups with at most ``small_group`` distinct values (default one million) use ``percentile`` on the counts;
 * larger groups first get a mergeable ``percentile_approx`` sketch (rank error at most n/accuracy)
   evaluated just below and just above each target probability. Only the values between those two
   brackets -- about 6n/accuracy of them -- are ranked exactly, with the count of values below the
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import sized_broadcast
+from quarry.session import cut_lineage
 
 SMALL_GROUP = 1_000_000
 DEFAULT_ACCURACY = 10_000
@@ -59,27 +60,19 @@ def quantiles(
         keys = by
     vals = keyed.filter(F.col("_x").isNotNull())
 
-    margin = 3.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    bracket_p = lo_p + hi_p
-    counts = keyed.groupBy(*keys).agg(F.count("_x").alias("n"))
-    sketch = vals.groupBy(*keys).agg(F.percentile_approx("_x", bracket_p, accuracy).alias("_b"))
-    stats = counts.join(sketch, keys, "left")
-
-    small = stats.filter(F.col("n") <= small_group).select(*keys, "n")
-    exact_small = (
-        vals.join(sized_broadcast(small.select(*keys)), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile("_x", list(probs)).alias("_qs"))
-    )
-    small_out = small.join(exact_small, keys, "left").select(
-        *keys, "n", *[F.col("_qs")[i].alias(_qname(i)) for i in range(len(probs))]
-    )
-
-    big = stats.filter(F.col("n") > small_group)
-    big_out = _bracketed(vals, big, keys, probs, len(probs))
-    out = small_out.unionByName(big_out)
+    counted = cut_lineage(keyed.groupBy(*keys, "_x").agg(F.count("_x").alias("_c")))
+    sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("n"), F.count("_x").alias("_distinct"))
+    large = cut_lineage(sizes.filter(F.col("_distinct") > small_group).drop("_distinct"))
+    some_large = not large.isEmpty()
+    rest = counted.join(sized_broadcast(large.select(*keys)), keys, "left_anti") if some_large else counted
+    out = rest.groupBy(*keys).agg(F.sum("_c").alias("n"), F.percentile("_x", list(probs), F.col("_c")).alias("_qs"))
+    out = out.select(*keys, "n", *[F.col("_qs")[i].alias(_qname(i)) for i in range(len(probs))])
+    if some_large:
+        margin = 3.0 / accuracy
+        bracket_p = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+        sketch = vals.join(sized_broadcast(large.select(*keys)), keys, "left_semi").groupBy(*keys).agg(
+            F.percentile_approx("_x", bracket_p, accuracy).alias("_b"))
+        out = out.unionByName(_bracketed(vals, large.join(sketch, keys), keys, probs, len(probs)))
     out = out.select(*keys, "n", *[F.col(_qname(i)).alias(nm) for i, nm in enumerate(names)])
     return out.drop("_g") if not by else out
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import quantiles as quantile_operators
 from quarry.operators.regression import ols_table
 from quarry.plans import flat_file_analysis as A
 from quarry.plans import flat_file_sql as Q
@@ -100,3 +101,11 @@ def test_ingest_is_idempotent(spark, odd_dir):
     q1 = spark.table("daily_sales_quarantine").count()
     assert R.daily_sales_ingest(spark, odd_dir).count() == first
     assert spark.table("daily_sales_quarantine").count() == q1
+
+
+def test_quantiles_of_many_repeated_values_come_from_their_counts(spark, monkeypatch):
+    """Ranking the rows themselves takes several passes, which only groups with very many different values need."""
+    monkeypatch.setattr(quantile_operators, "_bracketed", lambda *_: pytest.fail("ranked rows"))
+    rows = spark.range(4000).selectExpr("id % 2 AS g", "CASE WHEN id > 3 THEN CAST(id % 10 AS DOUBLE) END AS x")
+    found = {r.g: (r.n, r.q25, r.q50) for r in quantile_operators.quantiles(rows, "x", [0.25, 0.5], ["g"], small_group=0, accuracy=100).collect()}
+    assert found == {0: (1998, 2.0, 4.0), 1: (1998, 3.0, 5.0)}
