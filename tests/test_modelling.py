@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import models as M
+from quarry.operators import regression as R
 from quarry.operators import selection as S
 from quarry.operators.neighbours import knn_regress
 from quarry.operators.regression import gram_statistics
@@ -181,6 +182,28 @@ def test_missingness_follows_the_planted_cause(spark):
     assert found["price", "x"].significant and found["price", "x"].estimate == pytest.approx(2, abs=0.3)
 
 
+def test_null_flags_are_fitted_side_by_side(spark):
+    """With one 0/1 predictor the estimates are log odds, and their errors follow from the four counts."""
+    missing = {0: (30, 100), 1: (80, 50)}  # x: how often each column is missing in 200 rows
+    rows = [(float(x), *[None if i * 7 % 200 < n else 1.0 for n in missing[x]]) for x in missing for i in range(200)]
+    packed = R.packed_numbers(spark.createDataFrame(rows, "x double, a double, b double").repartition(3), ["x", "a", "b"])
+    fits = R.null_flag_fits(packed, np.array([0.0, 1.0, 1.0]), {1: [0], 2: [0]})
+    for column, (estimates, errors) in fits.items():
+        n0, n1 = missing[0][column - 1], missing[1][column - 1]
+        odds = [np.log(n / (200 - n)) for n in (n0, n1)]
+        assert estimates == pytest.approx([odds[1] - odds[0], odds[0]], abs=1e-3)
+        assert errors[0] == pytest.approx(np.sqrt(sum(1 / n + 1 / (200 - n) for n in (n0, n1))), rel=1e-3)
+
+
+def test_weighted_sums_of_packed_rows_match_numpy(spark):
+    x = np.random.default_rng(2).normal(size=(500, 3))
+    packed = R.packed_numbers(spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, y double").repartition(4), ["a", "b", "y"])
+    ones, theta = np.column_stack([np.ones(500), x[:, :2]]), np.array([0.1, 0.2, -0.3])
+    weight = 1 / np.maximum(np.abs(x[:, 2] - ones @ theta), 0.01)
+    products, targets = R.partial_gram(packed, 2, theta, 0.01)
+    assert products == pytest.approx(ones.T * weight @ ones) and targets == pytest.approx(ones.T * weight @ x[:, 2])
+
+
 def test_balance_matches_direct_formulas(spark):
     rng = np.random.default_rng(8)
     split, x, level = rng.integers(0, 3, 900), rng.normal(size=900), rng.integers(0, 4, 900)
