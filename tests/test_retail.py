@@ -137,3 +137,17 @@ def test_flat_file_plan_broadcasts_dimensions(spark, sf_small):
     plan = P.build_flat_file(Tables(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_profile_counts_the_values_of_one_column_at_a_time(spark, tmp_path):
+    from quarry.plans.retail import daily_sales_profile
+    from quarry.sources.tables import SCHEMAS
+
+    lines = spark.range(6).selectExpr("id % 5 id", "date'2016-01-01' date", "id % 2 store_nbr", "id % 3 item_nbr", "if(id < 4, null, 1.5D) unit_sales",
+                                      "cast(null as boolean) onpromotion", "timestamp'2016-01-02 00:00:00' loaded_at")
+    lines.select(*SCHEMAS["daily_sales"].names).write.parquet(str(tmp_path / "daily_sales.parquet"))
+    profile = daily_sales_profile(spark, str(tmp_path))
+    found = {r.column_name: (r.rows, r.nulls, r.distinct_values) for r in profile.collect()}
+    assert found == {"id": (6, 0, 5), "date": (6, 0, 1), "store_nbr": (6, 0, 2), "item_nbr": (6, 0, 3), "unit_sales": (6, 4, 1),
+                     "onpromotion": (6, 6, 0), "loaded_at": (6, 0, 1)}
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
