@@ -82,12 +82,13 @@ class Vocabulary:
         self.merges = spec["model"]["merges"]
         self.tokens = {i: t.translate(self.plain) for t, i in spec["model"]["vocab"].items()}
         self.added = spec["added_tokens"]
-        self.bytes_of = {i: t.encode("latin-1") for i, t in self.tokens.items()} | {t["id"]: t["content"].encode() for t in self.added}
+        bytes_of = {i: t.encode("latin-1") for i, t in self.tokens.items()} | {t["id"]: t["content"].encode() for t in self.added}
+        self.bytes_of = np.array([bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)], dtype=object)
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
-        known = (self.bytes_of.get(i, b"") for i in np.frombuffer(ids, dtype="<u4").tolist())
-        return b"".join(known).decode("utf-8", "replace")
+        numbers = np.frombuffer(ids, dtype="<u4")
+        return b"".join(self.bytes_of[numbers[numbers < len(self.bytes_of)]].tolist()).decode("utf-8", "replace")
 
 
 class BytePairCoder(dict):
