@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import chi2_upper_p, correlation_p
 from quarry.operators.quantiles import quantiles
-from quarry.operators.relational import attach_row, sized_broadcast
+from quarry.operators.relational import attach_row, sized_broadcast, union_all
+from quarry.session import cut_lineage
 
 
 def _num(c: str) -> Column:
@@ -90,19 +91,36 @@ def missing_matrix(df: DataFrame, key: Sequence[str], cols: Sequence[str] | None
     return df.select(*key, *[F.col(c).isNull().cast("int").alias(f"{c}_missing") for c in cols])
 
 
-def outlier_report(df: DataFrame, cols: Sequence[str], threshold: float = 1.5) -> DataFrame:
-    """Per column: IQR fences and the count and rate of values strictly outside them."""
-    long = unpivot_numeric(df, cols)
-    fences = quantiles(long, "value", [0.25, 0.75], ["column_name"], names=["q1", "q3"])
+def value_counts(df: DataFrame, cols: Sequence[str], together: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """How many ``rows`` have each value of each column, as (column_name, value, rows); NaN counts as missing.
+
+    ``together`` lists columns that depend on the same thing, such as the week. Their combinations are few and are
+    counted first, so that the rows need not be repeated for each of these columns.
+    """
+    alone = [c for c in cols if not any(c in group for group in together)]
+    parts = [df.groupBy(*[_num(c).alias(c) for c in group]).agg(F.count(F.lit(1)).alias("rows")).unpivot(["rows"], list(group), "column_name", "value")
+             for group in together]
+    if alone:
+        parts.append(unpivot_numeric(df, alone).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    return union_all(parts).groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
+
+
+def outlier_report(df: DataFrame, cols: Sequence[str], threshold: float = 1.5, together: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Per column: IQR fences and the count and rate of values strictly outside them.
+
+    Both follow from the counts of the values; see :func:`value_counts` for ``together``.
+    """
+    counted = cut_lineage(value_counts(df, cols, together))
+    fences = quantiles(unpivot_numeric(df, cols), "value", [0.25, 0.75], ["column_name"], names=["q1", "q3"], counted=counted)
     iqr = F.col("q3") - F.col("q1")
     fences = fences.select(
         "column_name", "n", "q1", "q3",
         (F.col("q1") - F.lit(threshold) * iqr).alias("lower"),
         (F.col("q3") + F.lit(threshold) * iqr).alias("upper"),
     )
-    flagged = long.join(sized_broadcast(fences.select("column_name", "lower", "upper")), "column_name")
+    flagged = counted.join(F.broadcast(fences.select("column_name", "lower", "upper")), "column_name")
     counts = flagged.groupBy("column_name").agg(
-        F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("outliers")
+        F.sum(F.when((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")), F.col("rows"))).alias("outliers")
     )
     out = fences.join(counts, "column_name", "left")
     return out.select(

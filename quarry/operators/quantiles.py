@@ -42,10 +42,12 @@ def quantiles(
     names: Sequence[str] | None = None,
     small_group: int = SMALL_GROUP,
     accuracy: int = DEFAULT_ACCURACY,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` with ``n`` (non-null, non-NaN values) and one column per prob.
 
-    Groups whose values are all NULL get n = 0 and NULL quantiles.
+    Groups whose values are all NULL get n = 0 and NULL quantiles. A caller that has already counted how many
+    ``rows`` each group has of each value passes these counts as ``counted``, stored; ``df`` is then only read for large groups.
     """
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
     # The bracket argument needs n >= about 1.5 * accuracy; smaller groups are cheap to do exactly.
@@ -60,7 +62,11 @@ def quantiles(
         keys = by
     vals = keyed.filter(F.col("_x").isNotNull())
 
-    counted = cut_lineage(keyed.groupBy(*keys, "_x").agg(F.count("_x").alias("_c")))
+    if counted is None:
+        counted = cut_lineage(keyed.groupBy(*keys, "_x").agg(F.count("_x").alias("_c")))
+    else:
+        counted = counted.withColumns({"_g": F.lit(0), "_x": F.when(~F.isnan(x), x)})
+        counted = counted.select(*keys, "_x", F.when(F.col("_x").isNotNull(), F.col("rows")).otherwise(0).alias("_c"))
     sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("n"), F.count("_x").alias("_distinct"))
     large = cut_lineage(sizes.filter(F.col("_distinct") > small_group).drop("_distinct"))
     some_large = not large.isEmpty()

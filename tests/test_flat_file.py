@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import profiling as P
 from quarry.operators import quantiles as quantile_operators
 from quarry.operators.regression import ols_table
 from quarry.plans import flat_file_analysis as A
 from quarry.plans import flat_file_sql as Q
 from quarry.plans import retail as R
 from quarry.plans import retail_sql as RQ
+from quarry.sources.tables import Tables
 from tests.oracle import assert_same_rows, duck_rows
 
 JOBS = [
@@ -109,3 +111,25 @@ def test_quantiles_of_many_repeated_values_come_from_their_counts(spark, monkeyp
     rows = spark.range(4000).selectExpr("id % 2 AS g", "CASE WHEN id > 3 THEN CAST(id % 10 AS DOUBLE) END AS x")
     found = {r.g: (r.n, r.q25, r.q50) for r in quantile_operators.quantiles(rows, "x", [0.25, 0.5], ["g"], small_group=0, accuracy=100).collect()}
     assert found == {0: (1998, 2.0, 4.0), 1: (1998, 3.0, 5.0)}
+
+
+def test_value_counts_of_columns_counted_together(spark):
+    rows = spark.createDataFrame([(1.0, 5, None), (2.0, 5, math.nan), (2.0, 6, 0.5), (2.0, 6, 0.5)], "a double, b int, c double")
+    expected = {("a", 1.0): 1, ("a", 2.0): 3, ("b", 5.0): 2, ("b", 6.0): 2, ("c", None): 2, ("c", 0.5): 2}
+    for together in ([], [["a", "b"]], [["a", "b", "c"]]):
+        assert {(r.column_name, r.value): r.rows for r in P.value_counts(rows, ["a", "b", "c"], together).collect()} == expected
+
+
+@pytest.mark.parametrize("job,columns", [(A.flat_file_outliers, 17)], ids=["outliers"])
+def test_quantiles_come_from_value_counts(spark, odd_dir, monkeypatch, job, columns):
+    """Passing over all rows once more for every column takes far longer than building the flat file."""
+    counts = []
+
+    def quantiles(*args, counted, **named):
+        counts.append(counted.agg(F.sum("rows")).first()[0])
+        return quantile_operators.quantiles(*args, counted=counted, **named)
+
+    for module in (A, P):
+        monkeypatch.setattr(module, "quantiles", quantiles)
+    job(spark, odd_dir).collect()
+    assert counts == [columns * A.build_flat_file(Tables(spark, odd_dir)).count()]
