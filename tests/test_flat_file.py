@@ -120,7 +120,7 @@ def test_value_counts_of_columns_counted_together(spark):
         assert {(r.column_name, r.value): r.rows for r in P.value_counts(rows, ["a", "b", "c"], together).collect()} == expected
 
 
-@pytest.mark.parametrize("job,columns", [(A.flat_file_outliers, 17)], ids=["outliers"])
+@pytest.mark.parametrize("job,columns", [(A.flat_file_outliers, 17), (A.sales_by_feature_level, 19)], ids=["outliers", "levels"])
 def test_quantiles_come_from_value_counts(spark, odd_dir, monkeypatch, job, columns):
     """Passing over all rows once more for every column takes far longer than building the flat file."""
     counts = []
