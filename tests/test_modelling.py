@@ -1,8 +1,11 @@
 import datetime as dt
+import math
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from quarry.operators import models as M
@@ -114,6 +117,22 @@ def test_kernel_ridge_beats_the_mean(spark):
     assert rmse < 0.5 * np.std(pred[:, 0])
 
 
+def test_kernel_ridge_is_the_ridge_fit_of_its_features(spark, monkeypatch):
+    """Its own sums give what Spark's regression gives on the same features, which need not be stored for it."""
+    x = np.random.default_rng(1).uniform(size=(200, 2))
+    y = np.sin(6 * x[:, 0]) + 3 * x[:, 1]
+    rng = np.random.default_rng(3)
+    w, b = rng.normal(0.0, math.sqrt(2.0), size=(2, 15)), rng.uniform(0.0, 2.0 * math.pi, size=15)
+    z = math.sqrt(2 / 15) * np.cos(x @ w + b)
+    vectors = spark.createDataFrame([(i, float(t), Vectors.dense(v)) for i, (t, v) in enumerate(zip(y, z))], ["id", "label", "features"])
+    fit = LinearRegression(regParam=1e-3, solver="normal").fit(vectors)
+    expected = {r.id: r.prediction for r in fit.transform(vectors).collect()}
+    monkeypatch.setattr(M, "LinearRegression", lambda **_: pytest.fail("stored the features of every row"))
+    rows = spark.createDataFrame([(i, float(t), *map(float, v)) for i, (t, v) in enumerate(zip(y, x))], "id long, label double, a double, b double")
+    got = {r.id: r.predicted for r in M.kernel_ridge(rows, rows, ["a", "b"], ["id"], dims=15).collect()}
+    assert got == pytest.approx(expected, abs=1e-8)
+
+
 def test_boosting_curve_has_one_best_round(spark):
     df, _ = _planted(spark, n=300)
     df = df.withColumnRenamed("y", "label").withColumn("_fold", (F.abs(F.xxhash64("x1")) % 3).cast("int"))
