@@ -5,6 +5,7 @@ from quarry.functions.calendar import week_of_year, year_week
 from quarry.operators import retail as R
 from quarry.plans import retail as P
 from quarry.plans import retail_sql as Q
+from quarry.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -151,3 +152,9 @@ def test_profile_counts_the_values_of_one_column_at_a_time(spark, tmp_path):
     assert found == {"id": (6, 0, 5), "date": (6, 0, 1), "store_nbr": (6, 0, 2), "item_nbr": (6, 0, 3), "unit_sales": (6, 4, 1),
                      "onpromotion": (6, 6, 0), "loaded_at": (6, 0, 1)}
     assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark, sf_tiny):
+    """Before it, a task would hold every line of its input file."""
+    plan = R.distinct_sale_lines(Tables(spark, sf_tiny).daily_sales)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
